@@ -99,3 +99,61 @@ def matched_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.export_partitioned(matched.join(first, ["study", "yr"], "left_semi"), folder)
     back = spark.read.parquet(folder)
     return back.select(*M.MATCH_COLUMNS)
+
+
+def validate_plans(plans: DataFrame) -> None:
+    """Raise when a live plan has parameters matching cannot run with."""
+    allowed = F.array(*[F.lit(k) for k in M.KEY_CANDIDATES])
+    bad = plans.where(
+        F.col("treated_value").isNull() | (F.col("k") < 1) | F.col("k").isNull()
+        | F.col("caliper").isNull() | (F.col("caliper") <= 0) | F.isnan("caliper")
+        | F.col("exact_keys").isNull() | (F.size("exact_keys") == 0)
+        | ~F.forall("exact_keys", lambda k: F.array_contains(allowed, k))
+        | (F.col("max_dates").isNotNull() & (F.col("max_dates") < 1)))
+    found = bad.select("plan_id", "study", "yr").take(20)
+    if found:
+        raise ValueError(f"invalid matching plans: {[tuple(r) for r in found]}")
+
+
+def run_plans(spark: SparkSession, data_dir: str, plans: DataFrame, out_dir: str) -> DataFrame:
+    """Match every plan not yet exported and write its study-year partitions.
+
+    Finished plans are recorded in ``<out_dir>/_plans_done`` after their rows
+    are written, so a restart skips study-years already fully written, and a
+    rerun rewrites the same partitions with the same rows.
+    """
+    validate_plans(plans)
+    data = f"{out_dir}/matched"
+    done_path = f"{out_dir}/_plans_done"
+    todo = plans
+    if catalog.path_exists(spark, done_path):
+        done = spark.read.parquet(done_path)
+        todo = plans.join(done, ["plan_id", "study", "yr"], "left_anti")
+    todo = todo.persist()
+    if todo.limit(1).count():
+        scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
+        rows = M.prepare_plan_rows(common.current_cohort(spark, data_dir), scores, todo)
+        matched = M.matched_cohort(rows).select("plan_id", *M.MATCH_COLUMNS)
+        catalog.export_partitioned(matched, data)
+        todo.select("plan_id", "study", "yr").write.mode("append").parquet(done_path)
+    todo.unpersist()
+    return spark.read.parquet(data).select("plan_id", *M.MATCH_COLUMNS)
+
+
+def plan_matching_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every live study plan with its own parameters into one partitioned folder."""
+    from cohortmatch.plans.score_jobs import live_study_plans
+
+    out_dir = new_work_dir(spark, "plan_matching")
+    return run_plans(spark, data_dir, live_study_plans(spark, data_dir), out_dir)
+
+
+def study_matched_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full study run: fit cloglog scores on the current cohort, then match."""
+    from cohortmatch.operators import models as MD
+
+    cohort = common.current_cohort(spark, data_dir)
+    rows = MD.model_rows(cohort, MD.CLOGLOG)
+    scores = MD.score_rows(rows, MD.fit(spark, rows, MD.CLOGLOG))
+    scores = scores.persist()
+    return M.matched_cohort(M.prepare_rows(cohort, scores)).select(*M.MATCH_COLUMNS)
