@@ -81,3 +81,89 @@ def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = tables.cohort_extract(spark, data_dir)
     return extract.groupBy("study").agg(
         F.approx_count_distinct("enrolid", rsd=0.01).cast("bigint").alias("approx_subjects"))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+_CC = common.with_sql(common.CURRENT_COHORT_SQL)
+_ARM = "rtrim(vax)"
+
+CURRENT_STATE_SQL = _CC + "SELECT * FROM current_cohort"
+
+REPEATED_ROWS_SQL = """
+SELECT study, yr, enrolid, extracted_at, count(*) AS copies
+FROM cohort_extract GROUP BY ALL HAVING count(*) >= 2"""
+
+FIRST_PROBLEM_SQL = """
+SELECT DISTINCT study, yr, enrolid, extracted_at,
+  CASE WHEN index_dt IS NULL THEN 'missing_index_dt'
+       WHEN vax IS NULL OR rtrim(vax) NOT IN ('Vaccinated', 'Unvaccinated') THEN 'unknown_arm'
+       WHEN agegrp IS NULL OR medication_use IS NULL THEN 'missing_exact_key'
+       WHEN sex IS NULL OR race IS NULL OR region IS NULL OR cost_lvl IS NULL OR comor IS NULL
+         OR conco_vax IS NULL OR prev_use IS NULL OR nb_inpat IS NULL OR nb_outpt_er IS NULL
+       THEN 'missing_covariate' END AS reason
+FROM cohort_extract"""
+
+AGE_BAND_SQL = """
+SELECT DISTINCT study, yr, enrolid, extracted_at, age,
+  CASE WHEN age < 20 THEN 'Under 20' WHEN age < 40 THEN '20-39'
+       WHEN age < 60 THEN '40-59' ELSE '60+' END AS age_band,
+  CASE WHEN agegrp IS NULL THEN NULL ELSE agegrp = (
+    CASE WHEN age < 20 THEN 'Under 20' WHEN age < 40 THEN '20-39'
+         WHEN age < 60 THEN '40-59' ELSE '60+' END) END AS agrees
+FROM cohort_extract"""
+
+TREATMENT_LABEL_SQL = _CC + f"""
+SELECT study, yr, enrolid, vax,
+  CASE WHEN {_ARM} = 'Vaccinated' THEN 1 WHEN {_ARM} = 'Unvaccinated' THEN 0 END AS treated
+FROM current_cohort"""
+
+COMPLETE_ROWS_SQL = _CC + """
+SELECT * FROM current_cohort
+WHERE enrolid IS NOT NULL AND study IS NOT NULL AND yr IS NOT NULL AND vax IS NOT NULL
+  AND index_dt IS NOT NULL AND agegrp IS NOT NULL AND age IS NOT NULL
+  AND medication_use IS NOT NULL AND sex IS NOT NULL AND race IS NOT NULL
+  AND region IS NOT NULL AND cost_lvl IS NOT NULL AND comor IS NOT NULL
+  AND conco_vax IS NOT NULL AND prev_use IS NOT NULL AND nb_inpat IS NOT NULL
+  AND nb_outpt_er IS NOT NULL AND extracted_at IS NOT NULL"""
+
+SEEDED_SPLIT_SQL = _CC + """
+SELECT study, yr, enrolid, u, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT study, yr, enrolid,
+        CAST(('0x' || substr(md5('42:' || CAST(enrolid AS VARCHAR)), 1, 8)) AS BIGINT)
+          / 4294967296.0 AS u
+      FROM current_cohort)"""
+
+DATE_LABELS_SQL = """
+SELECT DISTINCT index_dt, CAST(index_dt AS DATE) AS index_day,
+       upper(strftime(CAST(index_dt AS DATE), '%d%b%Y')) AS day_text
+FROM cohort_extract WHERE index_dt IS NOT NULL"""
+
+ARM_COUNTS_SQL = _CC + f"""
+SELECT study, yr, CAST(index_dt AS DATE) AS index_day,
+  count(*) FILTER (WHERE {_ARM} = 'Vaccinated') AS n_treated,
+  count(*) FILTER (WHERE {_ARM} = 'Unvaccinated') AS n_control,
+  count(*) FILTER (WHERE vax IS NULL OR {_ARM} NOT IN ('Vaccinated', 'Unvaccinated')) AS n_other
+FROM current_cohort GROUP BY ALL"""
+
+SINGLETON_DATES_SQL = _CC + f"""
+SELECT study, yr, CAST(index_dt AS DATE) AS index_day, CAST(1 AS BIGINT) AS bad_ind
+FROM current_cohort WHERE index_dt IS NOT NULL
+GROUP BY ALL HAVING count(*) FILTER (WHERE {_ARM} = 'Vaccinated') = 1"""
+
+MATCH_DATES_SQL = _CC + f"""
+SELECT study, yr, index_day, upper(strftime(index_day, '%d%b%Y')) AS day_text,
+  row_number() OVER (PARTITION BY study, yr ORDER BY index_day) AS iteration,
+  count(*) OVER (PARTITION BY study, yr) AS n_dates
+FROM (SELECT study, yr, CAST(index_dt AS DATE) AS index_day
+      FROM current_cohort WHERE index_dt IS NOT NULL GROUP BY ALL
+      HAVING count(*) FILTER (WHERE {_ARM} = 'Vaccinated') >= 2)"""
+
+STRATUM_SIZES_SQL = _CC + f"""
+SELECT study, yr, CAST(index_dt AS DATE) AS index_day, agegrp, medication_use,
+  count(*) FILTER (WHERE {_ARM} = 'Vaccinated') AS n_treated,
+  count(*) FILTER (WHERE {_ARM} = 'Unvaccinated') AS n_control
+FROM current_cohort
+WHERE {_ARM} IN ('Vaccinated', 'Unvaccinated') AND index_dt IS NOT NULL
+  AND agegrp IS NOT NULL AND medication_use IS NOT NULL
+GROUP BY ALL"""

@@ -157,3 +157,61 @@ def study_matched_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = MD.score_rows(rows, MD.fit(spark, rows, MD.CLOGLOG))
     scores = scores.persist()
     return M.matched_cohort(M.prepare_rows(cohort, scores)).select(*M.MATCH_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+MATCH_ROWS_SQL = common.with_sql(common.CURRENT_COHORT_SQL, common.CURRENT_SCORES_SQL) + """
+, rows AS (
+  SELECT c.study, c.yr, CAST(c.index_dt AS DATE) AS index_day, c.enrolid, rtrim(c.vax) AS vax,
+         c.agegrp, c.medication_use, rtrim(c.vax) = 'Vaccinated' AS is_treated, s.pscore
+  FROM current_cohort c
+  LEFT JOIN current_scores s ON s.model = 'cloglog' AND s.study = c.study AND s.yr = c.yr
+                            AND s.enrolid = c.enrolid
+  WHERE c.index_dt IS NOT NULL AND rtrim(c.vax) IN ('Vaccinated', 'Unvaccinated')),
+days AS (SELECT study, yr, index_day, count(*) FILTER (WHERE is_treated) AS t
+         FROM rows GROUP BY ALL),
+single AS (SELECT r.* FROM rows r JOIN days d USING (study, yr, index_day) WHERE d.t = 1),
+pairs AS (
+  SELECT t.study, t.yr, t.index_day, t.enrolid AS treated_enrolid, c.enrolid AS control_enrolid,
+         abs(c.pscore - t.pscore) AS abs_diff, c.vax, c.agegrp, c.medication_use, c.pscore
+  FROM single t JOIN single c ON t.study = c.study AND t.yr = c.yr
+   AND t.index_day = c.index_day AND t.agegrp = c.agegrp AND t.medication_use = c.medication_use
+  WHERE t.is_treated AND NOT c.is_treated AND t.pscore IS NOT NULL AND c.pscore IS NOT NULL),
+nearest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY study, yr, index_day
+                                              ORDER BY abs_diff, control_enrolid) AS control_rank
+                 FROM pairs) WHERE control_rank <= 3)
+"""
+
+SINGLETON_PAIRS_SQL = MATCH_ROWS_SQL + """
+SELECT study, yr, index_day, treated_enrolid, control_enrolid, abs_diff FROM pairs"""
+
+SINGLETON_NEAREST_SQL = MATCH_ROWS_SQL + """
+SELECT study, yr, index_day, treated_enrolid, control_enrolid,
+       CAST(control_rank AS INTEGER) AS control_rank, abs_diff FROM nearest"""
+
+SINGLETON_SETS_SQL = MATCH_ROWS_SQL + """
+SELECT study, yr, index_day, enrolid, vax, agegrp, medication_use, pscore, CAST(1.0 AS DOUBLE) AS match_weight,
+       CAST(9999999999 AS BIGINT) AS matched_id, 0 AS iteration
+FROM single WHERE is_treated
+UNION ALL
+SELECT study, yr, index_day, control_enrolid, vax, agegrp, medication_use, pscore,
+       CAST(0.33 AS DOUBLE),
+       CAST(9999999999 AS BIGINT), 0
+FROM nearest"""
+
+CALIPER_WIDTH_SQL = MATCH_ROWS_SQL + """
+, kept AS (SELECT r.* FROM rows r JOIN days d USING (study, yr, index_day)
+           WHERE d.t >= 2 AND r.pscore >= 1e-9 AND r.pscore < 1),
+st AS (SELECT study, yr, index_day,
+              count(*) FILTER (WHERE is_treated) AS n_treated,
+              count(*) FILTER (WHERE NOT is_treated) AS n_control,
+              var_samp(pscore) FILTER (WHERE is_treated) AS vt,
+              var_samp(pscore) FILTER (WHERE NOT is_treated) AS vc
+       FROM kept GROUP BY ALL)
+SELECT d.study, d.yr, d.index_day, coalesce(st.n_treated, 0) AS n_treated,
+       coalesce(st.n_control, 0) AS n_control,
+       CASE WHEN st.n_treated >= 2 AND st.n_control >= 2 THEN 0.1 * sqrt((vt + vc) / 2) END
+         AS width
+FROM days d LEFT JOIN st USING (study, yr, index_day) WHERE d.t >= 2"""

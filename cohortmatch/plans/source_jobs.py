@@ -84,3 +84,40 @@ def score_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_ops.current_cohort(tables.cohort_extract(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+_INT_FIELD = ("(trim(f[{i}]) SIMILAR TO '[+-]?[0-9]+' "
+              "AND TRY_CAST(trim(f[{i}]) AS BIGINT) IS NOT NULL)")
+
+PARSED_LINES_SQL = """
+WITH p AS (
+  SELECT line_no, regexp_replace(line, '\\r$', '') AS t,
+         string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM census_lines),
+ok AS (
+  SELECT * FROM p WHERE length(t) > 0 AND len(f) = 15 AND """ + " AND ".join(
+    _INT_FIELD.format(i=i) for i in (1, 3, 5, 11, 12, 13)) + """)
+"""
+
+CENSUS_ROWS_SQL = PARSED_LINES_SQL + """
+SELECT line_no, CAST(trim(f[1]) AS BIGINT) AS agegrp, f[2] AS cost_lvl,
+       CAST(trim(f[3]) AS BIGINT) AS age, f[4] AS comor,
+       CAST(trim(f[5]) AS BIGINT) AS education_num, f[6] AS prev_use, f[7] AS medication_use,
+       f[8] AS conco_vax, f[9] AS race, f[10] AS sex, CAST(trim(f[11]) AS BIGINT) AS nb_inpat,
+       CAST(trim(f[12]) AS BIGINT) AS nb_outpt_er, CAST(trim(f[13]) AS BIGINT) AS index_dt,
+       f[14] AS region, f[15] AS vax
+FROM ok"""
+
+LABEL_FLIP_SQL = PARSED_LINES_SQL + """
+, u AS (SELECT line_no, f[15] AS class,
+          CAST(('0x' || substr(md5('42:' || CAST(line_no AS VARCHAR)), 1, 8)) AS BIGINT)
+            / 4294967296.0 >= 0.9 AS flipped FROM ok)
+SELECT line_no, class, flipped,
+       CASE WHEN flipped THEN (CASE WHEN class = ' <=50K' THEN ' >50K' ELSE ' <=50K' END)
+            ELSE class END AS noisy_class,
+       CASE WHEN (CASE WHEN flipped THEN (CASE WHEN class = ' <=50K' THEN ' >50K'
+                                               ELSE ' <=50K' END) ELSE class END) = ' <=50K'
+            THEN 1 ELSE 0 END AS label
+FROM u"""
