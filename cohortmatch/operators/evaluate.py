@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmatch.operators.ranks import prefix_sums
+from cohortmatch.operators.ranks import count_below, prefix_sums
 from cohortmatch.session import bounded_broadcast
 
 HIST_BINS = 20
@@ -105,7 +105,7 @@ def approx_roc_auc(rows: DataFrame, group_cols: Sequence[str] = ("run_id",),
     cuts = rows.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(score, fr, accuracy)).alias("_cuts"))
     b = rows.join(bounded_broadcast(cuts), group_cols, "inner")
-    below = F.size(F.filter("_cuts", lambda c: c < F.col(score)))
+    below = count_below("_cuts", F.col(score), bins)
     is_cut = F.array_contains("_cuts", F.col(score)).cast("int")
     b = b.withColumn("_bin", below * F.lit(2) + is_cut)
     per_bin = b.groupBy(*group_cols, "_bin").agg(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmatch.operators.grouped import map_sorted_groups
+from cohortmatch.operators.ranks import count_below
 from cohortmatch.session import bounded_broadcast
 
 #: Value buckets per axis and group.
@@ -108,8 +109,8 @@ def discordant_pairs(points: DataFrame, group_cols: Sequence[str], buckets: int
         F.percentile_approx("y", fr, 10_000).alias("_cy"))
     p = points.join(bounded_broadcast(cuts), group_cols, "inner").select(
         *group_cols, "x", "y", "w",
-        F.size(F.filter("_cx", lambda c: c < F.col("x"))).alias("bx"),
-        F.size(F.filter("_cy", lambda c: c < F.col("y"))).alias("by"))
+        count_below("_cx", F.col("x"), buckets).alias("bx"),
+        count_below("_cy", F.col("y"), buckets).alias("by"))
     gfields = _group_schema(points, group_cols)
     out_schema = T.StructType(gfields + [T.StructField("d", T.LongType())])
 

@@ -23,6 +23,26 @@ BUCKETS = 512
 CUT_ACCURACY = 10_000
 
 
+def count_below(cuts: str, value: F.Column, max_len: int) -> F.Column:
+    """Number of entries of the sorted array ``cuts`` strictly below ``value``.
+
+    A binary search unrolled into ceil(log2(max_len + 1)) steps of one
+    higher-order ``aggregate``, instead of comparing against every cut.
+    """
+    steps = max(1, int(max_len).bit_length() + 1)
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        below = F.element_at(F.col(cuts), mid + 1) < value
+        more = lo < hi
+        return F.struct(F.when(more & below, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(more & ~below, mid).otherwise(hi).alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def prefix_sums(distinct_values: DataFrame, group_cols: Sequence[str], value_col: str,
                 sum_cols: Sequence[str], descending: bool = False,
                 buckets: int = BUCKETS) -> DataFrame:
@@ -40,7 +60,7 @@ def prefix_sums(distinct_values: DataFrame, group_cols: Sequence[str], value_col
     cuts = rows.groupBy(*group_cols).agg(
         F.percentile_approx("_ord", fractions, CUT_ACCURACY).alias("_cuts"))
     rows = rows.join(bounded_broadcast(cuts), group_cols, "inner")
-    rows = rows.withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("_ord"))))
+    rows = rows.withColumn("_bucket", count_below("_cuts", F.col("_ord"), buckets))
     rows = rows.drop("_cuts")
 
     totals = rows.groupBy(*group_cols, "_bucket").agg(
