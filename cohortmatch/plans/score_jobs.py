@@ -6,6 +6,7 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +74,13 @@ def rerun_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tables.model_runs(spark, data_dir))
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled scores, kept for the several aggregations that read them."""
+    return common.labelled_scores(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.roc_curve(common.labelled_scores(spark, data_dir))
+    return ev.roc_curve(_labelled(spark, data_dir))
 
 
 def _per_run(spark: SparkSession, data_dir: str, stats: DataFrame, cols: list[str]) -> DataFrame:
@@ -86,7 +92,7 @@ def _per_run(spark: SparkSession, data_dir: str, stats: DataFrame, cols: list[st
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = ev.roc_auc(common.labelled_scores(spark, data_dir))
+    stats = ev.roc_auc(_labelled(spark, data_dir))
     return _per_run(spark, data_dir, stats, ["n_pos", "n_neg", "auc"])
 
 
@@ -151,6 +157,7 @@ def rank_disagreement(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     """Per study-year, the subjects whose two model ranks differ most."""
     both = common.aligned_scores(spark, data_dir).where(
         F.col("pred_cloglog").isNotNull() & F.col("pred_ridge").isNotNull())
+    both = both.persist(StorageLevel.MEMORY_AND_DISK)
     r1 = ranks.min_rank(both, STUDY_YEAR, "pred_cloglog", "rank_cloglog")
     r2 = ranks.min_rank(r1, STUDY_YEAR, "pred_ridge", "rank_ridge")
     diff = F.abs(F.col("rank_cloglog") - F.col("rank_ridge")).cast("bigint")
