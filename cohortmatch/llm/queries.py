@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmatch.llm import decontaminate, packing, secret_scan, sharding, token_files
+from cohortmatch.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_classifier,
+                             quality_rules, secret_scan, sharding, token_files)
 from cohortmatch.session import new_work_dir
 from cohortmatch.sources.tables import read_table
 
@@ -70,3 +71,26 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("text") + 1).cast("bigint").alias("size"),
         F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"), "shard",
         "slot", sharding.rendezvous_shard(F.col("doc_id"), [1.0] * 9).alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's plain quality counts and whether it passes the rules."""
+    return quality_rules.rate_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, exactly or nearly, across the corpus."""
+    return line_dedup.drop_repeated_lines(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxic and low-quality documents by their words, their source and its languages."""
+    return quality_classifier.rate_sites(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "labels"),
+                                         host=F.col("source"), path=F.col("lang"))

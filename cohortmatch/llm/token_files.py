@@ -8,12 +8,12 @@ ascending order of their key; a block can be read without any other, and every
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.llm.huffman import STRIDE, HuffmanCode, code_lengths
@@ -70,23 +70,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         list(zip(found.tolist(), lengths.tolist())), "id bigint, bits bigint"
     ).coalesce(1).write.parquet(f"{path}/codes")
 
+    # one range of keys for about 32M ids, so that a task's rows don't grow with the corpus
+    ranges = 1 + int(counts.sum()) // (1 << 25)
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = ids.approxQuantile("doc_id", shares, 0.1 / ranges) if shares else []
+
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = HuffmanCode(found, lengths)
         for batch in batches:
-            rows = [(k.as_py(), len(raw := b.as_py()) // 4, *code.write(np.frombuffer(raw, "<u4")))
-                    for k, b in zip(batch.column(0), batch.column(1))]
+            keys = batch.column(0).to_pylist()
+            rows = [(len(raw := b.as_py()) // 4, *code.write(np.frombuffer(raw, "<u4")))
+                    for b in batch.column(1)]
+            part = [0 if k is None else bisect_right(cuts, k) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[3] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[2] for r in rows], pa.binary())], ["doc_id", "n", "marks", "data"])
+                [pa.array(part, pa.int32()), pa.array(keys, pa.int64()),
+                 pa.array([n for n, _, _ in rows], pa.int32()),
+                 pa.array([m for _, _, m in rows], pa.list_(pa.int64())),
+                 pa.array([d for _, d, _ in rows], pa.binary())],
+                ["part", "doc_id", "n", "marks", "data"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, start, held = TaskContext.get().partitionId(), 0, 0, []
+        number, start, size, held = 0, 0, 0, []
 
         def block() -> pa.RecordBatch:
             before = np.cumsum([0] + [8 * len(r["data"]) for r in held])
             marks = [int(b) + m for b, r in zip(before, held) for m in r["marks"]]
-            row = [part, number, start, [r["doc_id"] for r in held], [r["n"] for r in held],
+            row = [held[0]["part"], number, start, [r["doc_id"] for r in held], [r["n"] for r in held],
                    marks, b"".join(r["data"] for r in held)]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()),
                      pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
@@ -94,19 +103,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                 [pa.array([v], k) for v, k in zip(row, kinds)],
                 ["part", "block", "start", "doc_ids", "lengths", "marks", "data"])
 
-        size = 0
         for batch in batches:
-            for at in range(batch.num_rows):
-                held.append({c: batch.column(c)[at].as_py() for c in batch.schema.names})
-                size += held[-1]["n"]
-                if size >= block_ids:
+            for row in (dict(zip(batch.schema.names, r)) for r in zip(*[c.to_pylist() for c in batch])):
+                if held and (size >= block_ids or row["part"] != held[0]["part"]):
                     yield block()
-                    number, start, size, held = number + 1, start + size, 0, []
+                    same = row["part"] == held[0]["part"]
+                    number, start = (number + 1, start + size) if same else (0, 0)
+                    size, held = 0, []
+                held.append(row)
+                size += row["n"]
         if held:
             yield block()
 
-    (ids.mapInArrow(compress, "doc_id bigint, n int, marks array<bigint>, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data")
+    (ids.mapInArrow(compress, "part int, doc_id bigint, n int, marks array<bigint>, data binary")
+     .repartition("part").sortWithinPartitions("part", "doc_id", "data")
      .mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks"))
 
 
@@ -119,6 +129,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     codes = spark.read.parquet(f"{path}/codes").toPandas()
     found, lengths = codes["id"].to_numpy(np.int64), codes["bits"].to_numpy(np.int64)
     stored = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    before, total = {}, 0  # one entry per range of keys, like a list of the files
+    for part, n in sorted(stored.groupBy("part").agg(F.sum(size)).collect()):
+        before[part], total = total, total + n
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = HuffmanCode(found, lengths)
@@ -129,18 +143,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 read = code.read(get["data"].as_py(), get["marks"].values.to_numpy()).reshape(-1)
                 room = -(-n // STRIDE) * STRIDE
                 first = np.cumsum(room) - room
-                start = get["start"].as_py() + np.cumsum(n) - n
+                start = before[get["part"].as_py()] + get["start"].as_py() + np.cumsum(n) - n
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), get["part"].as_py()), pa.int32()), get["doc_ids"].values,
-                     pa.array(start), pa.array(n),
+                    [get["doc_ids"].values, pa.array(start), pa.array(n),
                      pa.array([read[a:a + k].tobytes() for a, k in zip(first, n)], pa.binary())],
-                    ["part", "doc_id", "inside", "n_tokens", "ids"])
-
-    sizes = stored.select("part", F.aggregate("lengths", F.lit(0).cast("bigint"),
-                                              lambda a, n: a + n).alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (sizes.groupBy("part").agg(F.sum("n").alias("n"))
-             .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    return (stored.mapInArrow(decode, "part int, doc_id bigint, inside bigint, n_tokens bigint, "
-                                      "ids binary").join(parts, "part")
-            .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids"))
+                    ["doc_id", "start", "n_tokens", "ids"])
+
+    return stored.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a byte-level BPE vocabulary, encoded piece by piece."""
+"""Token ids of whole texts by a byte-level BPE vocabulary, encoded word by word."""
 
 from __future__ import annotations
 
@@ -6,59 +6,85 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-
 #: White space other than blanks and line ends, next to which pieces are not independent.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: A comma or full stop between a letter and a blank, which BPE never joins with the letter.
+STOP = r"([A-Za-z])([,.])( |$)"
+#: How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file and remembers the ids of frequent pieces.
+    """Encodes texts with a ``tokenizers`` file and remembers the ids of frequent words.
 
     Byte-level BPE never joins a character with white space after it, so a text
     falls into words (each with the blank before it) whose ids don't depend on
     their surroundings.  The library encodes each distinct word once; the first
-    ``keep`` distinct words stay for later texts.  Texts with unusual white space
-    are encoded whole.
+    ``keep`` distinct words stay for later texts.  Texts with repeated or unusual
+    white space are encoded in larger pieces or whole.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.letters = Tokenizer.from_file(path)  # for words of letters, which need no splitting
+        self.letters.pre_tokenizer = None
         self.keep = keep
         self.known: dict[str, bytes | None] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        done = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in done]
 
-    def _encode_words(self, words: set[str]) -> dict[str, bytes | None]:
+    def _word_ids(self, words: list[str]) -> list[bytes | None]:
         """Ids by word; None for words that can't be encoded on their own.
 
-        A word that starts with NUL stands at the start of a text or line; any
-        other follows a blank, and "\\n" is the line end itself.
+        A word that starts with NUL has no blank before it; any other has one, and
+        "\\n" is a line end.
         """
-        alone = [w for w in words if w == "\n" or w.strip("\0").split() == [w.lstrip("\0")]]
-        told = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w in alone]
-        return dict.fromkeys(words) | dict(zip(alone, self._ids(told)))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if "\0" in t else ("\0" + t.replace("\n", " \n \0")).split(" ")
-                 for t in texts]
-        fresh = self._encode_words(set().union(*filter(None, split)) - self.known.keys())
-        self.known.update(fresh)
-        for text, words in zip(texts, split):
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except TypeError:  # no words, or one that depends on its surroundings
-                yield self._whole(text)
+        fresh = [w for w in words if w not in self.known]
+        alone = [w for w in fresh if w == "\n" or w.lstrip("\0").split() == [w[w[:1] == "\0":]]]
+        plain = [w for w in alone if w.isalpha() and w.isascii()]
+        other = [w for w in alone if not (w.isalpha() and w.isascii())]
+        told = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w in other]
+        self.known.update(dict.fromkeys(fresh))
+        self.known.update(zip(plain, self._ids([BLANK + w for w in plain], self.letters)))
+        self.known.update(zip(other, self._ids(told)))
+        found = [self.known[w] for w in words]
         if len(self.known) > self.keep:
             for word in fresh:
                 del self.known[word]
+        return found
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        marked = pc.replace_substring(pc.binary_join_element_wise("\0", texts, ""), "\n", " \n \0")
+        marked = pc.replace_substring_regex(marked, STOP, "\\1 \0\\2\\3")
+        split = pc.split_pattern(marked, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_pylist())
+        pool = np.frombuffer(b"".join(i or b"" for i in ids), "<u4")
+        size = np.array([len(i or b"") // 4 for i in ids], np.int64)
+        first, word = np.cumsum(size) - size, words.indices.to_numpy()
+        stop = np.cumsum(size[word])
+        at = np.repeat(first[word] - stop + size[word], size[word])
+        at += np.arange(len(at))
+        out = pool[at]
+        bound = split.offsets.to_numpy() - split.offsets[0].as_py()
+        tied = np.concatenate([[0], np.cumsum(np.array([i is None for i in ids], bool)[word])])[bound]
+        stop = np.concatenate([[0], stop])[bound]
+        nul = pc.match_substring(texts, "\0").to_pylist()
+        for row, has_nul in enumerate(nul):
+            if has_nul or tied[row] < tied[row + 1]:
+                yield self._whole(texts[row].as_py())
+            else:
+                yield out[stop[row]:stop[row + 1]].tobytes()
 
     def _whole(self, text: str) -> bytes:
         if not text:
@@ -79,10 +105,16 @@ def text_encoder(path: str) -> TextEncoder:
 
 
 def encoded_texts(batch: pa.RecordBatch, path: str, end_id: int,
-                  at_once: int = 500) -> Iterator[tuple[int | None, bytes]]:
-    """(doc_id, ids and then ``end_id``) for each row of a batch of doc_id and text."""
+                  at_once: int = 8 << 20) -> Iterator[tuple[int | None, bytes]]:
+    """(doc_id, ids and then ``end_id``) for each row of a batch of doc_id and text.
+
+    Texts are encoded together up to ``at_once`` bytes.
+    """
     end = array("I", [end_id]).tobytes()
-    for at in range(0, batch.num_rows, at_once):
-        part = batch.slice(at, at_once).to_pydict()
-        for key, ids in zip(part["doc_id"], text_encoder(path).encode(part["text"])):
+    texts = batch.column(1)
+    share = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // at_once
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        keys = batch.column(0).slice(a, b - a).to_pylist()
+        for key, ids in zip(keys, text_encoder(path).encode(texts.slice(a, b - a)) if b > a else ()):
             yield key, ids + end
