@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortmatch.llm.staging import stage
 
-HASHED = HashingTF(inputCol="_marks", outputCol="features", numFeatures=1 << 16, binary=True)
-
 
 def marks(text: Column) -> Column:
     """A text's distinct words in lower case, and what its characters look like.
@@ -40,7 +38,8 @@ def marks(text: Column) -> Column:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    return HASHED.transform(docs.withColumn("_marks", marks(F.col("text")))).drop("_marks", "text")
+    hashed = HashingTF(inputCol="_marks", outputCol="features", numFeatures=1 << 16, binary=True)
+    return hashed.transform(docs.withColumn("_marks", marks(F.col("text")))).drop("_marks", "text")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20_000) -> LogisticRegressionModel:

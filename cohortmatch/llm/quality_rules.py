@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmatch.llm.staging import stage
 from cohortmatch.llm.words import slices, text_bytes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -52,7 +53,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """References of every language with at least ``min_words`` words, and of all texts as "".
 
     All texts are counted.  A task reports a word of a language only if it makes up
-    a ten-thousandth of the words there; far more frequent ones become ``common``.
+    a thousandth of the words there; the most frequent ones become ``common``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +66,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                 words = pa.array([joined.lower()]).cast(pa.binary())
                 words = pc.ascii_split_whitespace(words.cast(pa.string())).flatten()
                 seen = pc.value_counts(words)
-                often = seen.filter(pc.greater_equal(seen.field("counts"), len(words) / 10_000))
+                often = seen.filter(pc.greater_equal(seen.field("counts"), len(words) / 1000))
                 rows = [("", k, int(n)) for k, n in enumerate(kinds[:KINDS])] + [("", -1, len(words))]
                 rows += [(r["values"], -2, r["counts"]) for r in often.to_pylist() if r["values"]]
                 word, kind, n = zip(*rows)
@@ -75,8 +76,9 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     counted = (docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
                .mapInArrow(count, "lang string, word string, kind int, n bigint"))
-    counted = counted.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit("")))))
-    total = counted.groupBy("lang", "kind", "word").agg(F.sum("n").alias("n"))
+    total = stage(counted.groupBy("lang", "kind", "word").agg(F.sum("n").alias("n")), "word-counts")
+    total = (total.where("lang <> ''").union(total.withColumn("lang", F.lit("")))
+             .groupBy("lang", "kind", "word").agg(F.sum("n").alias("n")))
     top = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "word")
     size = F.max(F.when(F.col("kind") == -1, F.col("n"))).over(Window.partitionBy("lang"))
     rows = (total.withColumn("place", F.row_number().over(top)).where(F.col("place") <= common)

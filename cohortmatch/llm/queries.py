@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_classifier,
-                             quality_rules, secret_scan, sharding, token_files)
+                             quality_rules, repeats, secret_scan, sharding, token_files)
 from cohortmatch.session import new_work_dir
 from cohortmatch.sources.tables import read_table
 
@@ -94,3 +94,9 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.rate_sites(read_table(spark, data_dir, "documents"),
                                          read_table(spark, data_dir, "labels"),
                                          host=F.col("source"), path=F.col("lang"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that repeat anywhere."""
+    left = repeats.cut_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
