@@ -52,10 +52,11 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
                                                   + (stop - start).astype(np.uint64))
 
 
-def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
+def repeated_starts(texts: list[bytes], copied: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes from each place on occur twice in ``texts``.
 
-    Places count through all texts, with one more after each text.
+    Places count through all texts, with one more after each text.  ``copied`` tells
+    which texts stand for several equal ones.
     """
     size = np.array([len(t) for t in texts])
     ends = np.cumsum(size + 1) - 1
@@ -65,14 +66,14 @@ def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
     while True:  # sort all suffixes, by twice as many symbols each time
         ahead = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))
         pair = rank * (int(rank.max()) + 2) + ahead
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         rank = np.empty(len(order), np.int64)
         rank[order] = np.cumsum(np.diff(pair[order], prepend=-1) != 0) - 1
         width *= 2
         if rank[order[-1]] == len(order) - 1:
             break
     before = symbol[order - 1]  # the Burrows-Wheeler transform
-    source = np.argsort(before, kind="stable")  # the row that each row extends backwards
+    source = np.argsort(before * len(order) + np.arange(len(order)))  # the row that each row extends backwards
     first = symbol[order]
     border = np.diff(first, prepend=-1) != 0
     inner = np.flatnonzero(~border)
@@ -82,7 +83,9 @@ def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
         apart = interval[low] != interval[high]
         border[inner[apart]] = True
         inner, low, high = inner[~apart], low[~apart], high[~apart]
-    twice = np.zeros(len(order), bool)
+    twice = np.repeat(copied, size + 1)
+    for k in range(length):  # too near to the end of a text
+        twice[np.maximum(ends - k, ends - size)] = False
     twice[order[inner]] = twice[order[inner - 1]] = True
     return twice
 
@@ -106,7 +109,7 @@ def repeated_parts(docs: DataFrame, length: int, bytes_at_once: int) -> DataFram
     distinct = stage(again.groupBy("key", "content").agg(
         F.min(F.struct("doc_id", "at", "size")).alias("one"), F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"))
         .select("key", "content", "copies", "one.*"), "distinct-stretches")
-    total = distinct.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    total = distinct.agg(F.sum("size")).first()[0] or 0
     parts = 1 + total // bytes_at_once
     wanted = distinct.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(
         F.pmod("key", F.lit(parts)).alias("part"), "content", "copies", "at", "size")).alias("cuts"))
@@ -115,14 +118,13 @@ def repeated_parts(docs: DataFrame, length: int, bytes_at_once: int) -> DataFram
             .select("c.part", "c.content", "c.copies", F.expr("substring(raw, c.at + 1, c.size)").alias("raw")))
 
     def find(group: pd.DataFrame) -> pd.DataFrame:
-        texts = [t for raw, k in zip(group["raw"], group["copies"]) for t in [bytes(raw)] * k]
-        content = np.repeat(group["content"].to_numpy(), group["copies"])
-        twice = np.append(repeated_starts(texts, length), False)
+        texts, content = [bytes(raw) for raw in group["raw"]], group["content"].to_numpy()
+        twice = np.append(repeated_starts(texts, group["copies"].to_numpy() > 1, length), False)
         edge = np.flatnonzero(np.diff(twice.astype(np.int8), prepend=0)).reshape(-1, 2)
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         owner = np.searchsorted(starts, edge[:, 0], side="right") - 1
         return pd.DataFrame({"content": content[owner], "first": edge[:, 0] - starts[owner],
-                             "last": edge[:, 1] - 1 - starts[owner]}).drop_duplicates()
+                             "last": edge[:, 1] - 1 - starts[owner]})
 
     found = cuts.groupBy("part").applyInPandas(find, "content bigint, first bigint, last bigint")
     return again.join(found, "content").select(
@@ -131,7 +133,7 @@ def repeated_parts(docs: DataFrame, length: int, bytes_at_once: int) -> DataFram
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                bytes_at_once: int = 4 << 20) -> DataFrame:
+                bytes_at_once: int = 1 << 19) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) without any byte of a repeated string.
 
     A string of ``length`` bytes repeats if it also starts anywhere else, in the same
