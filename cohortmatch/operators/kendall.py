@@ -166,21 +166,43 @@ def kendall_tau(rows: DataFrame, group_cols: Sequence[str], x: str, y: str,
 
 
 def approx_kendall_tau(rows: DataFrame, group_cols: Sequence[str], x: str, y: str,
-                       key_cols: Sequence[str], max_rows: int = 500_000) -> DataFrame:
-    """Tau-b from a seeded hash sample of at most about ``max_rows`` rows per group.
+                       buckets: int = 512) -> DataFrame:
+    """Tau-b per group from counts of all rows on a grid of quantile buckets.
 
-    Groups with at most ``max_rows`` rows are used whole, so the value is
-    exact there; larger groups are thinned by a hash of the row key, whose
-    standard error is about sqrt(4 / (9 m)) for m sampled rows.  ``n`` is the
-    exact row count.
+    Pairs in different buckets of x and of y are counted exactly, and so are
+    ties.  Untied pairs that share a bucket are taken as half concordant and
+    half discordant; they are about ``2 / buckets`` of all pairs, which bounds
+    the error.  ``n`` is the exact row count.
     """
-    from cohortmatch.functions.columns import seeded_uniform
-
     group_cols = list(group_cols)
-    rows = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    sizes = bounded_broadcast(rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")))
-    thin = rows.join(sizes, group_cols, "inner").where(
-        seeded_uniform(*key_cols) < F.least(F.lit(1.0), F.lit(float(max_rows)) / F.col("_n")))
-    tau = kendall_tau(thin, group_cols, x, y).select(*group_cols, "tau_b")
-    return sizes.join(tau, group_cols, "left").select(
-        *group_cols, F.col("_n").cast("bigint").alias("n"), "tau_b")
+    points = (rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"),
+                      F.lit(1).cast("bigint").alias("w")))
+    fr = [i / buckets for i in range(1, buckets)]
+    cuts = points.groupBy(*group_cols).agg(F.percentile_approx("x", fr, 10_000).alias("_cx"),
+                                           F.percentile_approx("y", fr, 10_000).alias("_cy"))
+    cells = (points.join(cuts, group_cols)
+             .select(*group_cols, count_below("_cx", F.col("x"), buckets).alias("bx"),
+                     count_below("_cy", F.col("y"), buckets).alias("by"))
+             .groupBy(*group_cols, "bx", "by").agg(F.count(F.lit(1)).alias("w")))
+    discordant = map_sorted_groups(
+        cells, group_cols, _inversions_by_group(group_cols, "bx", "by"),
+        T.StructType([*_group_schema(points, group_cols), T.StructField("d", T.LongType())]))
+
+    def together(*cols: str) -> DataFrame:
+        """Pairs that agree in ``cols``, as column pairs_<cols>."""
+        sizes = cells.groupBy(*group_cols, *cols).agg(F.sum("w").alias("t"))
+        return sizes.groupBy(*group_cols).agg(
+            F.sum(F.expr("t * (t - 1) div 2")).alias("_".join(["pairs", *cols])),
+            F.sum("t").cast("bigint").alias("n_" + "_".join(cols)))
+
+    s = together().join(together("bx"), group_cols).join(together("by"), group_cols)
+    s = s.join(together("bx", "by"), group_cols).join(discordant, group_cols, "left")
+    s = (s.join(_tie_sums(points, group_cols, "x", "tx"), group_cols)
+         .join(_tie_sums(points, group_cols, "y", "ty"), group_cols))
+    apart = F.col("pairs") - F.col("pairs_bx") - F.col("pairs_by") + F.col("pairs_bx_by")
+    diff = (apart - 2 * F.coalesce("d", F.lit(0))).cast("double")
+    free = ((F.col("pairs") - F.col("tx_pairs")).cast("double")
+            * (F.col("pairs") - F.col("ty_pairs")).cast("double"))
+    return s.select(*group_cols, F.col("n_").alias("n"),
+                    F.when(free > 0, diff / F.sqrt(free)).alias("tau_b"))

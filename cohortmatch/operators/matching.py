@@ -362,7 +362,9 @@ def greedy_match(grows: DataFrame, widths: DataFrame) -> DataFrame:
     w = bounded_broadcast(widths.where(F.col("width").isNotNull()).select(*DAY, "width"))
     kept = (grows.where(C.in_support("pscore") & F.col("keys_ok"))
             .join(w, list(DAY), "inner")
-            .withColumn("_cell", F.floor(F.col("pscore") / F.col("width"))))
+            # at width 0 only equal scores can pair
+            .withColumn("_cell", F.when(F.col("width") > 0, F.floor(F.expr("pscore / nullif(width, 0)")))
+                        .otherwise(F.hash("pscore").cast("long"))))
     # Strata and caliper-separated components, numbered on the small cell table.
     cells = kept.select(*DAY, "skey", "_cell").distinct()
     ws = Window.partitionBy(*DAY).orderBy("skey")

@@ -91,14 +91,22 @@ def matched_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the matched cohort partitioned by study and yr, rewrite one partition, read back."""
-    matched = matched_cohort_given_scores(spark, data_dir)
+    """Write the matched cohort partitioned by study and yr, rewrite one partition, read back.
+
+    An error if the rows read back are not those written.
+    """
+    matched = matched_cohort_given_scores(spark, data_dir).persist()
     folder = new_work_dir(spark, "matched_export")
     catalog.export_partitioned(matched, folder)
     first = matched.select("study", "yr").distinct().orderBy("study", "yr").limit(1)
     catalog.export_partitioned(matched.join(first, ["study", "yr"], "left_semi"), folder)
-    back = spark.read.parquet(folder)
-    return back.select(*M.MATCH_COLUMNS)
+    back = spark.read.parquet(folder).select(*M.MATCH_COLUMNS)
+    differ = back.exceptAll(matched.select(*M.MATCH_COLUMNS)).unionAll(
+        matched.select(*M.MATCH_COLUMNS).exceptAll(back)).count()
+    matched.unpersist()
+    if differ:
+        raise ValueError(f"{differ} rows of the export differ from the matched cohort")
+    return back
 
 
 def validate_plans(plans: DataFrame) -> None:

@@ -149,8 +149,7 @@ def kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = common.aligned_scores(spark, data_dir)
-    return kd.approx_kendall_tau(aligned, STUDY_YEAR, "pred_cloglog", "pred_ridge",
-                                 key_cols=["study", "yr", "enrolid"])
+    return kd.approx_kendall_tau(aligned, STUDY_YEAR, "pred_cloglog", "pred_ridge")
 
 
 def rank_disagreement(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -55,13 +54,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh folder, made by its first writer, under the shared root for one run of a job."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -77,10 +71,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return F.broadcast(small)
     small.unpersist()
     return df
-
-
-def checkpointed(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    spark = spark or df.sparkSession
-    shared_root(spark)
-    return df.checkpoint(eager=True)

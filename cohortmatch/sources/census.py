@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     One trailing carriage return is removed before splitting on ','.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(text, ",", -1)
     out = lines.select("line_no", "line", parts.alias("_f"))
     ok_ints = None

@@ -116,3 +116,12 @@ def test_absolute_width_rounds(spark):
     for p in pairs:
         per_treated.setdefault(p.treated_enrolid, []).append(p.match_round)
     assert sorted(len(v) for v in per_treated.values()) == [2, 2]
+
+
+def test_day_of_equal_scores_matches_at_width_zero(spark):
+    day, key = dt.datetime(2018, 1, 1), ("40-59", "oral")
+    rows = [(e, "ZK", 2018, "Vaccinated", day, *key) for e in (1, 2)]
+    rows += [(e, "ZK", 2018, "Unvaccinated", day, *key) for e in (11, 12, 13)]
+    scores = _scores(spark, [("ZK", 2018, r[0], 0.5) for r in rows])
+    prepared = M.prepare_rows(_cohort(spark, rows), scores, M.MatchSpec(caliper=0.2))
+    assert {r.enrolid for r in M.matched_cohort(prepared).collect()} == {1, 2, 11, 12, 13}

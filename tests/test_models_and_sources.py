@@ -129,3 +129,10 @@ def test_age_bands(spark):
     df = spark.createDataFrame([(v,) for v in (19, 20, 39, 40, 59, 60, None)], "a int")
     assert [r.b for r in df.select(C.band("a").alias("b")).collect()] == [
         "Under 20", "20-39", "20-39", "40-59", "40-59", "60+", "60+"]
+
+
+def test_only_one_trailing_carriage_return_goes(spark):
+    line = "39, State-gov, 77516, Bachelors, 13, Never-married, Adm-clerical, Not-in-family, A, Male, 1, 0, 40, X, <=50K"
+    lines = spark.createDataFrame([(1, line + "\r"), (2, line + "\r\r")], "line_no long, line string")
+    last = {r.line_no: r._f[-1] for r in census.parse_lines(lines).select("line_no", "_f").collect()}
+    assert last == {1: " <=50K", 2: " <=50K\r"}

@@ -120,3 +120,16 @@ def test_density_matches_direct_sum(spark):
     for i, x, dens in got[::37]:
         direct = sum(math.exp(-0.5 * ((x - s) / h) ** 2) for s in vals) / (n * h * math.sqrt(2 * math.pi))
         assert dens == pytest.approx(direct, rel=1e-9)
+
+
+def test_approximate_tau_uses_all_rows_within_its_error(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random(4000).round(3)
+    y = (x + rng.normal(0, 0.3, 4000)).round(2)
+    df = spark.createDataFrame([("ZK", 2020, float(a), float(b)) for a, b in zip(x, y)],
+                               "study string, yr int, x double, y double")
+    exact = kd.kendall_tau(df, ["study", "yr"], "x", "y").first()
+    got = kd.approx_kendall_tau(df, ["study", "yr"], "x", "y", buckets=256).first()
+    assert got.n == 4000 and abs(got.tau_b - exact.tau_b) < 0.01
+    same = kd.approx_kendall_tau(df.withColumn("x", df.x * 0), ["study", "yr"], "x", "y").first()
+    assert same.n == 4000 and same.tau_b is None
