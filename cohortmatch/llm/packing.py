@@ -76,9 +76,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Da
     """Encode whole texts, append ``end_id`` and cut them into pieces of at most ``size`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for encoded in encoded_texts(batches, tokenizer, end_id):
             rows = []
-            for key, ids in encoded_texts(batch, tokenizer, end_id):
+            for key, ids in encoded:
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at:at + 4 * size]
                     rows.append((key, at // 4, len(piece) // 4, len(ids) // 4, piece, crc32(piece)))

@@ -28,8 +28,7 @@ def _encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, ids) as unsigned 32-bit integers, stored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = list(encoded_texts(batch, tokenizer, end_id))
+        for rows in encoded_texts(batches, tokenizer, end_id):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in rows], pa.int64()),
                  pa.array([b for _, b in rows], pa.binary())], ["doc_id", "ids"])

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cohortmatch.llm.words import slices
+
 #: White space other than blanks and line ends, next to which pieces are not independent.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -30,7 +32,7 @@ class TextEncoder:
     white space are encoded in larger pieces or whole.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters = Tokenizer.from_file(path)  # for words of letters, which need no splitting
@@ -49,9 +51,9 @@ class TextEncoder:
         "\\n" is a line end.
         """
         fresh = [w for w in words if w not in self.known]
-        alone = [w for w in fresh if w == "\n" or w.lstrip("\0").split() == [w[w[:1] == "\0":]]]
-        plain = [w for w in alone if w.isalpha() and w.isascii()]
-        other = [w for w in alone if not (w.isalpha() and w.isascii())]
+        plain = [w for w in fresh if w.isascii() and w.isalpha()]
+        other = [w for w in fresh if not (w.isascii() and w.isalpha())]
+        other = [w for w in other if w == "\n" or w.lstrip("\0").split() == [w[w[:1] == "\0":]]]
         told = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w in other]
         self.known.update(dict.fromkeys(fresh))
         self.known.update(zip(plain, self._ids([BLANK + w for w in plain], self.letters)))
@@ -73,8 +75,8 @@ class TextEncoder:
         size = np.array([len(i or b"") // 4 for i in ids], np.int64)
         first, word = np.cumsum(size) - size, words.indices.to_numpy()
         stop = np.cumsum(size[word])
-        at = np.repeat(first[word] - stop + size[word], size[word])
-        at += np.arange(len(at))
+        at = np.repeat((first[word] - stop + size[word]).astype(np.int32), size[word])
+        at += np.arange(len(at), dtype=np.int32)
         out = pool[at]
         bound = split.offsets.to_numpy() - split.offsets[0].as_py()
         tied = np.concatenate([[0], np.cumsum(np.array([i is None for i in ids], bool)[word])])[bound]
@@ -104,17 +106,10 @@ def text_encoder(path: str) -> TextEncoder:
     return _ENCODERS[path]
 
 
-def encoded_texts(batch: pa.RecordBatch, path: str, end_id: int,
-                  at_once: int = 8 << 20) -> Iterator[tuple[int | None, bytes]]:
-    """(doc_id, ids and then ``end_id``) for each row of a batch of doc_id and text.
-
-    Texts are encoded together up to ``at_once`` bytes.
-    """
+def encoded_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int,
+                  at_once: int = 4 << 20) -> Iterator[list[tuple[int | None, bytes]]]:
+    """(doc_id, ids and then ``end_id``) for rows of doc_id and text, ``at_once`` bytes at a time."""
     end = array("I", [end_id]).tobytes()
-    texts = batch.column(1)
-    share = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // at_once
-    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        keys = batch.column(0).slice(a, b - a).to_pylist()
-        for key, ids in zip(keys, text_encoder(path).encode(texts.slice(a, b - a)) if b > a else ()):
-            yield key, ids + end
+    for part in (part for whole in batches for part in slices(whole, 1, at_once)):
+        ids = text_encoder(path).encode(part.column(1))
+        yield [(key, own + end) for key, own in zip(part.column(0).to_pylist(), ids)]
