@@ -41,8 +41,10 @@ class TextEncoder:
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        done = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in done]
+        encode = (tokenizer or self.tokenizer).encode_batch_fast
+        # a few at a time: the library's results take far more memory than the ids
+        return [array("I", e.ids).tobytes() for at in range(0, len(texts), 5000)
+                for e in encode(texts[at:at + 5000], add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes | None]:
         """Ids by word; None for words that can't be encoded on their own.
