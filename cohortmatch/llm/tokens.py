@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, keep: int = 250_000):
+        # Spark runs a process for each core; more threads in each only take memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters = Tokenizer.from_file(path)  # for words of letters, which need no splitting
