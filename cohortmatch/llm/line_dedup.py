@@ -12,16 +12,14 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmatch.llm.components import connected
 from cohortmatch.llm.staging import id_and_text, stage
 
-#: First bit and number of bits of the five blocks of a SimHash of 63 bits.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
-#: Ones in the lowest bit of three fields of 21 bits.
-FIELDS = 1 | 1 << 21 | 1 << 42
+#: First bit and number of bits of the five blocks of a SimHash.
+BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 
 def normal_form(line: Column) -> Column:
@@ -29,79 +27,91 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
 
 
-def with_simhash(lines: DataFrame, words: str, name: str) -> DataFrame:
-    """Add 63 bits, each the majority among the hashes of the line's ``words``.
+def bits(value: Column, at: int, size: int) -> Column:
+    return F.shiftrightunsigned(value, at).bitwiseAND(F.lit((1 << size) - 1))
 
-    Bits k, k + 21 and k + 42 are counted together in one number, in fields that
-    hold up to two million words.
-    """
-    def votes(k: int) -> Column:
-        return F.aggregate("_hashes", F.lit(0).cast("bigint"), lambda total, h: total
-                           + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(FIELDS)))
 
-    def bit(k: int, j: int) -> Column:
-        count = F.shiftrightunsigned(F.col("_votes")[k], 21 * j).bitwiseAND(F.lit((1 << 21) - 1))
-        return F.when(count > F.size("_hashes") / 2, F.lit(1 << (k + 21 * j))).otherwise(F.lit(0))
+def hashed_lines(lines: DataFrame, fuzzy_words: int) -> DataFrame:
+    """(doc_id, place, id, n_words, hashed) of lines (doc_id, place, line) in normal form.
 
-    bits = [bit(k, j).cast("bigint") for k in range(21) for j in range(3)]
-    return (lines.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-            .withColumn("_votes", F.array(*[votes(k) for k in range(21)]))
-            .withColumn(name, reduce(lambda a, b: a + b, bits)).drop("_hashes", "_votes"))
+    Each of the 64 bits of ``hashed`` is the majority among the hashes of the line's
+    different words; it is null for lines of fewer than ``fuzzy_words``.  Bits k and
+    k + 32 are counted together, in the two halves of one sum.
+    """
+    line = ["doc_id", "place", "id", "n_words"]
+    words = (lines.select("doc_id", "place", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words"))
+             .select("doc_id", "place", "id", F.size("words").alias("n_words"),
+                     # the outer form infers no filter, which would compute the normal form again
+                     F.explode_outer(F.array_distinct("words")).alias("word"))
+             .select(*line, F.xxhash64("word").alias("hash")))
+    votes = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(1 | 1 << 32))).alias(f"v{k}")
+             for k in range(32)]
+    counted = words.groupBy(line).agg(F.count(F.lit(1)).alias("different"), *votes)
+    majority = [F.shiftleft((2 * bits(F.col(f"v{k}"), half, 32) > F.col("different")).cast("bigint"), k + half)
+                for k in range(32) for half in (0, 32)]
+    return counted.select(*line, F.when(
+        F.col("n_words") >= fuzzy_words, reduce(Column.bitwiseOR, majority)).alias("hashed"))
 
 
 def block_keys(hashed: Column) -> Column:
     """Ten keys, one for each two of the five blocks."""
-    parts = [F.shiftrightunsigned(hashed, at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in BLOCKS]
-    return F.array(*[F.xxhash64(F.lit(i), F.lit(j), parts[i], parts[j])
-                     for i, j in combinations(range(5), 2)])
+    return F.array(*[F.lit(n << 26).bitwiseOR(F.shiftleft(bits(hashed, *one), 13)).bitwiseOR(bits(hashed, *two))
+                     for n, (one, two) in enumerate(combinations(BLOCKS, 2))])
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8,
-                   edit_share: float = 0.1, most_edits: int = 200) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, edit_share: float = 0.1,
+                   most_edits: int = 200, most_bits: int = 9) -> DataFrame:
     """(doc_id, place) of every line of (doc_id, text) that repeats an earlier one.
 
     Lines count from 0; the first occurrence is the one with the smallest doc_id,
     then place.  Lines of fewer than ``min_words`` words never count as repeated;
-    those of fewer than ``fuzzy_words`` only if their normal forms are equal.
+    those of fewer than ``fuzzy_words`` only if their normal forms are equal.  Lines
+    that meet are compared unless more than ``most_bits`` of their hashes differ.
     """
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("doc_id", "place", normal_form(F.col("line")).alias("line")))
-    words = lines.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    told = stage(with_simhash(words, "words", "hashed").select(
-        "doc_id", "place", F.xxhash64("line").alias("id"),
-        F.when(F.size("words") >= fuzzy_words, F.col("hashed")).alias("hashed")), "lines")
-    unique = told.groupBy("id").agg(F.min("hashed").alias("hashed"))
+    told = stage(hashed_lines(lines, fuzzy_words).where(F.col("n_words") >= min_words).drop("n_words"), "lines")
 
     # lines that meet under a key, with the smallest of them
-    same = Window.partitionBy("key")
-    met = stage(unique.where("hashed is not null")
-                .select("id", F.explode(block_keys(F.col("hashed"))).alias("key"))
-                .withColumn("first", F.min("id").over(same)).withColumn("last", F.max("id").over(same))
-                .where("first < last").drop("last"), "line-keys")
-    texts = stage(lines.withColumn("id", F.xxhash64("line"))
-                  .join(met.select("id").distinct(), "id", "left_semi")
-                  .groupBy("id").agg(F.any_value("line").alias("line")), "line-texts")
+    keyed = (told.where("hashed is not null").groupBy("id").agg(F.min("hashed").alias("hashed"))
+             .select("id", "hashed", F.explode(block_keys(F.col("hashed"))).alias("key")))
+    firsts = stage(keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                            F.min_by("hashed", "id").alias("first_hashed"))
+                   .where("first < last").drop("last"), "line-keys")
+    met = stage(keyed.join(firsts, "key"), "lines-met")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+        pairs = stage(pairs.distinct(), "line-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # one occurrence of each line is enough to read its text
+        at = told.join(wanted, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+        at = stage(at.groupBy(F.col("at.doc_id").alias("_id")).agg(
+            F.collect_list(F.struct("id", "at.place")).alias("found")), "line-places")
+        texts = stage(docs.join(at, F.col("doc_id").eqNullSafe(F.col("_id")))
+                      .select(F.split("text", "\n").alias("lines"), F.explode("found").alias("f"))
+                      .select("f.id", normal_form(F.get("lines", F.col("f.place"))).alias("line"))
+                      .where(F.xxhash64("line") == F.col("id")), "line-texts", "zstd").dropDuplicates(["id"])
+        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
         longer = F.greatest(F.char_length("x"), F.char_length("y"))
         limit = F.least(F.floor(longer * edit_share), F.lit(most_edits)).cast("int")
-        # a distance beyond the limit is -1
-        return (both.withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
+        # few bytes but much work, so over all tasks; a distance beyond the limit is -1
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (both.repartition(tasks).withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
                 .where("levenshtein(x, y, limit) >= 0").select("a", "b"))
 
-    links = stage(verified(met.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))),
-                  "line-links")
+    near = met.where("id <> first").where(F.bit_count(F.col("hashed").bitwiseXOR(F.col("first_hashed"))) <= most_bits)
+    links = stage(verified(near.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")
     labels = connected(links)
     named = (met.join(labels, met["id"] == labels["node"], "left")
-             .select("key", "id", F.coalesce("label", "id").alias("label")))
+             .select("key", "id", "hashed", F.coalesce("label", "id").alias("label")))
     apart = (named.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
              .where("least < most").select("key"))
     left = stage(named.join(apart, "key"), "lines-apart")
-    across = (left.select("key", F.col("id").alias("a"), F.col("label").alias("la"))
-              .join(left.select("key", F.col("id").alias("b"), F.col("label").alias("lb")), "key")
-              .where("la < lb").select("a", "b"))
+    one, two = (left.select("key", F.col("id").alias(i), F.col("label").alias(f"l{i}"), F.col("hashed").alias(f"h{i}"))
+                for i in "ab")
+    across = one.join(two, (one["key"] == two["key"]) & (F.col("la") < F.col("lb"))
+                      & (F.bit_count(F.col("ha").bitwiseXOR(F.col("hb"))) <= most_bits)).select("a", "b")
     labels = connected(links.union(verified(across)))
 
     grouped = (told.join(labels, told["id"] == labels["node"], "left")
@@ -121,6 +131,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     gone = (repeated_lines(id_and_text(docs, id_col, text_col), **limits)
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("_gone")))
+    gone = stage(gone, "lines-gone")
     rest = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains(F.col("_gone"), at))
     return (docs.drop("lines_removed").join(gone, docs[id_col] == gone["_id"], "left")
             .withColumn("lines_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
