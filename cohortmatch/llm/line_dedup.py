@@ -23,7 +23,8 @@ BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 
 def normal_form(line: Column) -> Column:
-    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
+    # single blanks between words stay as they are, so that they needn't be replaced one by one
+    plain = F.regexp_replace(F.lower(line), r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*", " ")
     return F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
 
 
@@ -35,18 +36,21 @@ def hashed_lines(lines: DataFrame, fuzzy_words: int) -> DataFrame:
     """(doc_id, place, id, n_words, hashed) of lines (doc_id, place, line) in normal form.
 
     Each of the 64 bits of ``hashed`` is the majority among the hashes of the line's
-    different words; it is null for lines of fewer than ``fuzzy_words``.  Bits k and
-    k + 32 are counted together, in the two halves of one sum.
+    different words; it is null for lines of fewer than ``fuzzy_words``.  Up to 127
+    words are counted together, eight bits in the eight bytes of one sum; then those
+    counts are added, bits k and k + 32 in the two halves of one sum.
     """
     line = ["doc_id", "place", "id", "n_words"]
     words = (lines.select("doc_id", "place", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words"))
              .select("doc_id", "place", "id", F.size("words").alias("n_words"),
                      # the outer form infers no filter, which would compute the normal form again
-                     F.explode_outer(F.array_distinct("words")).alias("word"))
-             .select(*line, F.xxhash64("word").alias("hash")))
-    votes = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(1 | 1 << 32))).alias(f"v{k}")
+                     F.posexplode_outer(F.array_distinct("words")).alias("at", "word"))
+             .select(*line, F.floor(F.col("at") / 127).alias("part"), F.xxhash64("word").alias("hash")))
+    some = words.groupBy(*line, "part").agg(F.count(F.lit(1)).alias("different"), *[
+        F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(0x0101010101010101))).alias(f"s{k}") for k in range(8)])
+    votes = [F.sum(F.shiftrightunsigned(f"s{k % 8}", k // 8 * 8).bitwiseAND(F.lit(255 | 255 << 32))).alias(f"v{k}")
              for k in range(32)]
-    counted = words.groupBy(line).agg(F.count(F.lit(1)).alias("different"), *votes)
+    counted = some.groupBy(line).agg(F.sum("different").alias("different"), *votes)
     majority = [F.shiftleft((2 * bits(F.col(f"v{k}"), half, 32) > F.col("different")).cast("bigint"), k + half)
                 for k in range(32) for half in (0, 32)]
     return counted.select(*line, F.when(
@@ -95,10 +99,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, ed
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
         longer = F.greatest(F.char_length("x"), F.char_length("y"))
         limit = F.least(F.floor(longer * edit_share), F.lit(most_edits)).cast("int")
-        # few bytes but much work, so over all tasks; a distance beyond the limit is -1
+        # few bytes but much work, so over all tasks; a distance beyond the limit is -1, and
+        # most pairs differ in so few places that a small limit finds them at less cost
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (both.repartition(tasks).withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
-                .where("levenshtein(x, y, limit) >= 0").select("a", "b"))
+                .where("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, limit) >= 0").select("a", "b"))
 
     near = met.where("id <> first").where(F.bit_count(F.col("hashed").bitwiseXOR(F.col("first_hashed"))) <= most_bits)
     links = stage(verified(near.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")
@@ -112,7 +117,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, ed
                 for i in "ab")
     across = one.join(two, (one["key"] == two["key"]) & (F.col("la") < F.col("lb"))
                       & (F.bit_count(F.col("ha").bitwiseXOR(F.col("hb"))) <= most_bits)).select("a", "b")
-    labels = connected(links.union(verified(across)))
+    labels = connected(verified(across).union(labels))
 
     grouped = (told.join(labels, told["id"] == labels["node"], "left")
                .select("doc_id", "place", F.coalesce("label", "id").alias("label")))
