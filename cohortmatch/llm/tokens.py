@@ -33,7 +33,7 @@ class TextEncoder:
     white space are encoded in larger pieces or whole.
     """
 
-    def __init__(self, path: str, keep: int = 250_000):
+    def __init__(self, path: str, keep: int = 700_000):
         # Spark runs a process for each core; more threads in each only take memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
