@@ -1,25 +1,25 @@
 """Lines that repeat across a corpus, word for word or with small edits.
 
 Lines are compared in normal form (lower case, runs of anything but letters and
-digits as one blank, digits as 0).  A SimHash of their words puts alike lines close
-together: lines that differ in at most three of its bits agree in at least two of
-five blocks, so they meet under one of ten keys.  Pairs that meet are verified by
-edit distance, and of every connected group only the first occurrence stays.
+digits as one blank, digits as 0).  Each line has up to sixteen keys: the smallest
+hashes among the stretches of twelve characters that start its words.  Lines with
+small edits keep most stretches, so they share a key.  Pairs of about equal length that meet under
+a key are verified by edit distance, and of every connected group only the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmatch.llm.components import connected
 from cohortmatch.llm.staging import id_and_text, stage
 
-#: First bit and number of bits of the five blocks of a SimHash.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+#: Most keys of a line.
+KEYS = 16
+#: The twelve characters from the start of each word.
+STRETCH = r"(?:^| )(?=(.{12}))"
 
 
 def normal_form(line: Column) -> Column:
@@ -28,59 +28,45 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
 
 
-def bits(value: Column, at: int, size: int) -> Column:
-    return F.shiftrightunsigned(value, at).bitwiseAND(F.lit((1 << size) - 1))
-
+def line_keys(line: Column) -> Column:
+    """The smallest hashes of a line's stretches, which alike lines have in common."""
+    found = F.array_distinct(F.regexp_extract_all(line, F.lit(STRETCH), F.lit(1)))
+    return F.slice(F.sort_array(F.transform(found, lambda part: F.xxhash64(part))), 1, KEYS)
 
-def hashed_lines(lines: DataFrame, fuzzy_words: int) -> DataFrame:
-    """(doc_id, place, id, n_words, hashed) of lines (doc_id, place, line) in normal form.
 
-    Each of the 64 bits of ``hashed`` is the majority among the hashes of the line's
-    different words; it is null for lines of fewer than ``fuzzy_words``.  Up to 127
-    words are counted together, eight bits in the eight bytes of one sum; then those
-    counts are added, bits k and k + 32 in the two halves of one sum.
-    """
-    line = ["doc_id", "place", "id", "n_words"]
-    words = (lines.select("doc_id", "place", F.xxhash64("line").alias("id"), F.split("line", " ").alias("words"))
-             .select("doc_id", "place", "id", F.size("words").alias("n_words"),
-                     # the outer form infers no filter, which would compute the normal form again
-                     F.posexplode_outer(F.array_distinct("words")).alias("at", "word"))
-             .select(*line, F.floor(F.col("at") / 127).alias("part"), F.xxhash64("word").alias("hash")))
-    some = words.groupBy(*line, "part").agg(F.count(F.lit(1)).alias("different"), *[
-        F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(0x0101010101010101))).alias(f"s{k}") for k in range(8)])
-    votes = [F.sum(F.shiftrightunsigned(f"s{k % 8}", k // 8 * 8).bitwiseAND(F.lit(255 | 255 << 32))).alias(f"v{k}")
-             for k in range(32)]
-    counted = some.groupBy(line).agg(F.sum("different").alias("different"), *votes)
-    majority = [F.shiftleft((2 * bits(F.col(f"v{k}"), half, 32) > F.col("different")).cast("bigint"), k + half)
-                for k in range(32) for half in (0, 32)]
-    return counted.select(*line, F.when(
-        F.col("n_words") >= fuzzy_words, reduce(Column.bitwiseOR, majority)).alias("hashed"))
-
-
-def block_keys(hashed: Column) -> Column:
-    """Ten keys, one for each two of the five blocks."""
-    return F.array(*[F.lit(n << 26).bitwiseOR(F.shiftleft(bits(hashed, *one), 13)).bitwiseOR(bits(hashed, *two))
-                     for n, (one, two) in enumerate(combinations(BLOCKS, 2))])
+def size_class(size: Column) -> Column:
+    """Classes of length, each half as long again as the one before."""
+    return F.floor(F.log(size) / F.log(F.lit(1.5)))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, edit_share: float = 0.1,
-                   most_edits: int = 200, most_bits: int = 9) -> DataFrame:
+                   most_edits: int = 200) -> DataFrame:
     """(doc_id, place) of every line of (doc_id, text) that repeats an earlier one.
 
     Lines count from 0; the first occurrence is the one with the smallest doc_id,
     then place.  Lines of fewer than ``min_words`` words never count as repeated;
-    those of fewer than ``fuzzy_words`` only if their normal forms are equal.  Lines
-    that meet are compared unless more than ``most_bits`` of their hashes differ.
+    those of fewer than ``fuzzy_words`` only if their normal forms are equal.
     """
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("doc_id", "place", normal_form(F.col("line")).alias("line")))
-    told = stage(hashed_lines(lines, fuzzy_words).where(F.col("n_words") >= min_words).drop("n_words"), "lines")
-
-    # lines that meet under a key, with the smallest of them
-    keyed = (told.where("hashed is not null").groupBy("id").agg(F.min("hashed").alias("hashed"))
-             .select("id", "hashed", F.explode(block_keys(F.col("hashed"))).alias("key")))
+    n_words = F.size(F.split("line", " "))
+    told = stage(lines.where(n_words >= min_words).select(
+        "doc_id", "place", F.xxhash64("line").alias("id"), F.char_length("line").alias("size"),
+        F.when(n_words >= fuzzy_words, line_keys(F.col("line"))).alias("keys")), "lines")
+
+    def near(one: str, other: str) -> Column:
+        longer = F.greatest(one, other)
+        return F.abs(F.col(one) - F.col(other)) <= F.floor(longer * edit_share)
+
+    # lines that meet under a key, with the smallest of them; a line also stands in the
+    # classes of the longest lines that it can be compared with
+    classes = F.sequence(size_class(F.col("size")), size_class((F.col("size") + 1) / (1 - edit_share)))
+    keyed = (told.where("keys is not null").select("id", "size", "keys").dropDuplicates(["id"])
+             .select("id", "size", "keys", F.explode(classes).alias("class"))
+             .select("id", "size", "class", F.explode("keys").alias("key"))
+             .select("id", "size", F.xxhash64("key", "class").alias("key")))
     firsts = stage(keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                            F.min_by("hashed", "id").alias("first_hashed"))
+                                            F.min_by("size", "id").alias("first_size"))
                    .where("first < last").drop("last"), "line-keys")
     met = stage(keyed.join(firsts, "key"), "lines-met")
 
@@ -105,18 +91,18 @@ def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, ed
         return (both.repartition(tasks).withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
                 .where("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, limit) >= 0").select("a", "b"))
 
-    near = met.where("id <> first").where(F.bit_count(F.col("hashed").bitwiseXOR(F.col("first_hashed"))) <= most_bits)
-    links = stage(verified(near.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")
+    with_first = met.where("id <> first").where(near("size", "first_size"))
+    links = stage(verified(with_first.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")
     labels = connected(links)
     named = (met.join(labels, met["id"] == labels["node"], "left")
-             .select("key", "id", "hashed", F.coalesce("label", "id").alias("label")))
+             .select("key", "id", "size", F.coalesce("label", "id").alias("label")))
     apart = (named.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
              .where("least < most").select("key"))
     left = stage(named.join(apart, "key"), "lines-apart")
-    one, two = (left.select("key", F.col("id").alias(i), F.col("label").alias(f"l{i}"), F.col("hashed").alias(f"h{i}"))
+    one, two = (left.select("key", F.col("id").alias(i), F.col("label").alias(f"l{i}"), F.col("size").alias(f"s{i}"))
                 for i in "ab")
     across = one.join(two, (one["key"] == two["key"]) & (F.col("la") < F.col("lb"))
-                      & (F.bit_count(F.col("ha").bitwiseXOR(F.col("hb"))) <= most_bits)).select("a", "b")
+                      & near("sa", "sb")).select("a", "b")
     labels = connected(verified(across).union(labels))
 
     grouped = (told.join(labels, told["id"] == labels["node"], "left")

@@ -146,6 +146,21 @@ def test_lines_stay_once(spark):
     assert got[1] == f"{line}\nshort" and got[2] == f"short\n{prose(6, 30)}" and got[3] is None
 
 
+def test_lines_with_a_changed_word_meet(spark):
+    rows = []
+    for i in range(200):
+        words = prose(100 + i, 10 + i % 10).split()
+        at = i % len(words)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:at] + ["xyz"] + words[at + 1:]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    pairs = spark.createDataFrame([(b[0], a[1], b[1]) for a, b in zip(rows[::2], rows[1::2])],
+                                  "doc_id bigint, x string, y string")
+    alike = pairs.where("levenshtein(x, y) <= floor(greatest(length(x), length(y)) * 0.1)")
+    want = {r["doc_id"] for r in alike.collect()}
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()}
+    assert len(want) > 100 and got == want
+
+
 def test_shards_grow_without_moves(spark):
     keys = spark.range(4000).withColumn("text", F.lit("x"))
     both = keys.select(sharding.rendezvous_shard(F.col("id"), [1, 1, 2]).alias("a"),
