@@ -25,7 +25,10 @@ STRETCH = r"(?:^| )(?=(.{12}))"
 def normal_form(line: Column) -> Column:
     # single blanks between words stay as they are, so that they needn't be replaced one by one
     plain = F.regexp_replace(F.lower(line), r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*", " ")
-    return F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
+    plain = F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
+    # dashes and brackets have no letters or digits, and are equal only as they stand
+    forms = F.array(plain, F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
+    return F.get(F.filter(forms, lambda form: form != ""), F.lit(0))
 
 
 def line_keys(line: Column) -> Column:
@@ -39,20 +42,21 @@ def size_class(size: Column) -> Column:
     return F.floor(F.log(size) / F.log(F.lit(1.5)))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 4, fuzzy_words: int = 8, edit_share: float = 0.1,
+def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.1,
                    most_edits: int = 200) -> DataFrame:
     """(doc_id, place) of every line of (doc_id, text) that repeats an earlier one.
 
     Lines count from 0; the first occurrence is the one with the smallest doc_id,
-    then place.  Lines of fewer than ``min_words`` words never count as repeated;
-    those of fewer than ``fuzzy_words`` only if their normal forms are equal.
+    then place.  Blank lines never count as repeated; lines of fewer than
+    ``fuzzy_words`` words only if their normal forms are equal.
     """
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("doc_id", "place", normal_form(F.col("line")).alias("line")))
     n_words = F.size(F.split("line", " "))
-    told = stage(lines.where(n_words >= min_words).select(
+    told = stage(lines.select(
         "doc_id", "place", F.xxhash64("line").alias("id"), F.char_length("line").alias("size"),
         F.when(n_words >= fuzzy_words, line_keys(F.col("line"))).alias("keys")), "lines")
+    told = told.where("size > 0")
 
     def near(one: str, other: str) -> Column:
         longer = F.greatest(one, other)

@@ -143,7 +143,14 @@ def test_lines_stay_once(spark):
     docs = spark.createDataFrame([(1, f"{line}\nshort"), (2, f"short\n{line.upper()}!\n{prose(6, 30)}"), (3, None),
                                   (4, edited)], "doc_id bigint, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got[1] == f"{line}\nshort" and got[2] == f"short\n{prose(6, 30)}" and got[3] is None
+    assert got[1] == f"{line}\nshort" and got[2] == prose(6, 30) and got[3] is None
+
+
+def test_short_lines_stay_once_and_blank_ones_always(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\n---\n***\nHome"), (2, "\nread more\n \n---\nhome page\n\nHome")],
+                                 "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: "Read more\n\n---\n***\nHome", 2: "\n \nhome page\n"}
 
 
 def test_lines_with_a_changed_word_meet(spark):
