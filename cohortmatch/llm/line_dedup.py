@@ -1,11 +1,11 @@
 """Lines that repeat across a corpus, word for word or with small edits.
 
 Lines are compared in normal form (lower case, runs of anything but letters and
-digits as one blank, digits as 0).  Each line has up to sixteen keys: the smallest
-hashes among the stretches of twelve characters that start its words.  Lines with
-small edits keep most stretches, so they share a key.  Pairs of about equal length that meet under
-a key are verified by edit distance, and of every connected group only the first
-occurrence stays.
+digits as one blank).  Each line has up to sixteen keys: the smallest hashes among
+the stretches of twelve characters that start its words, with all digits as 0.  Lines
+with small edits keep most stretches, so they share a key.  Pairs of about equal
+length that meet under a key are verified by edit distance, digits included, and of
+every connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -25,15 +25,14 @@ STRETCH = r"(?:^| )(?=(.{12}))"
 def normal_form(line: Column) -> Column:
     # single blanks between words stay as they are, so that they needn't be replaced one by one
     plain = F.regexp_replace(F.lower(line), r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*", " ")
-    plain = F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
     # dashes and brackets have no letters or digits, and are equal only as they stand
-    forms = F.array(plain, F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
+    forms = F.array(F.trim(plain), F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
     return F.get(F.filter(forms, lambda form: form != ""), F.lit(0))
 
 
 def line_keys(line: Column) -> Column:
     """The smallest hashes of a line's stretches, which alike lines have in common."""
-    found = F.array_distinct(F.regexp_extract_all(line, F.lit(STRETCH), F.lit(1)))
+    found = F.array_distinct(F.regexp_extract_all(F.regexp_replace(line, r"\p{N}", "0"), F.lit(STRETCH), F.lit(1)))
     return F.slice(F.sort_array(F.transform(found, lambda part: F.xxhash64(part))), 1, KEYS)
 
 

@@ -153,6 +153,14 @@ def test_short_lines_stay_once_and_blank_ones_always(spark):
     assert got == {1: "Read more\n\n---\n***\nHome", 2: "\n \nhome page\n"}
 
 
+def test_lines_with_other_numbers_stay(spark):
+    docs = spark.createDataFrame([(1, "Total 1234 5678 9012\nTotal 4321 8765 2109"), (2, "total: 1234 5678 9012"),
+                                  (3, "1 22 333 4444 5555 666 77 8 99"), (4, "9 11 888 3333 2222 111 66 5 44")],
+                                 "doc_id bigint, text string")
+    gone = line_dedup.repeated_lines(docs).collect()
+    assert [(r["doc_id"], r["place"]) for r in gone] == [(2, 0)]
+
+
 def test_lines_with_a_changed_word_meet(spark):
     rows = []
     for i in range(200):
