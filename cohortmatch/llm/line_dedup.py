@@ -36,13 +36,22 @@ def line_keys(line: Column) -> Column:
     return F.slice(F.sort_array(F.transform(found, lambda part: F.xxhash64(part))), 1, KEYS)
 
 
+def may_be_near(x: Column, y: Column, limit: Column) -> Column:
+    """False only if more than ``limit`` edits lead from ``x`` to ``y``.
+
+    An edit changes at most six of the stretches of six characters.  Counting those
+    that are missing takes far less time than the edit distance of long lines.
+    """
+    one, other = (F.regexp_extract_all(line, F.lit("(?=(.{6}))"), F.lit(1)) for line in (x, y))
+    return F.size(F.array_except(one, other)) <= 6 * limit
+
+
 def size_class(size: Column) -> Column:
     """Classes of length, each half as long again as the one before."""
     return F.floor(F.log(size) / F.log(F.lit(1.5)))
 
 
-def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.1,
-                   most_edits: int = 200) -> DataFrame:
+def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.1) -> DataFrame:
     """(doc_id, place) of every line of (doc_id, text) that repeats an earlier one.
 
     Lines count from 0; the first occurrence is the one with the smallest doc_id,
@@ -87,12 +96,14 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
         longer = F.greatest(F.char_length("x"), F.char_length("y"))
-        limit = F.least(F.floor(longer * edit_share), F.lit(most_edits)).cast("int")
+        limit = F.floor(longer * edit_share).cast("int")
         # few bytes but much work, so over all tasks; a distance beyond the limit is -1, and
         # most pairs differ in so few places that a small limit finds them at less cost
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (both.repartition(tasks).withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
-                .where("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, limit) >= 0").select("a", "b"))
+                .where((F.col("limit") < 100) | may_be_near(F.col("x"), F.col("y"), F.col("limit")))
+                .where("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, least(limit, 80)) >= 0 "
+                       "or (limit > 80 and levenshtein(x, y, limit) >= 0)").select("a", "b"))
 
     with_first = met.where("id <> first").where(near("size", "first_size"))
     links = stage(verified(with_first.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")

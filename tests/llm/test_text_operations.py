@@ -161,6 +161,14 @@ def test_lines_with_other_numbers_stay(spark):
     assert [(r["doc_id"], r["place"]) for r in gone] == [(2, 0)]
 
 
+def test_long_lines_have_the_same_edit_share(spark):
+    words = prose(7, 2000).split()
+    edited = " ".join("xyz" if i % 25 == 3 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, edited), (3, prose(8, 2000))],
+                                 "doc_id bigint, text string")
+    assert [r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()] == [2]
+
+
 def test_lines_with_a_changed_word_meet(spark):
     rows = []
     for i in range(200):
