@@ -3,7 +3,8 @@
 For every language the corpus gives two reference distributions: kinds of
 characters, and the language's most common words.  A document is compared with
 its language by the Jensen-Shannon distance (0: equal, 1: nothing in common) and
-rejected beyond a limit.  Short texts vary too much for that and pass.
+rejected beyond a limit.  Short texts vary too much for that and pass, and so do
+texts whose language is unknown or too rare in the corpus to give a reference.
 """
 
 from __future__ import annotations
@@ -43,22 +44,22 @@ class Limits:
     min_words_to_compare: int = 100
 
 
-#: Of a language ("" for all together): shares of character kinds; words and their shares,
+#: Of a language: shares of character kinds; words and their shares,
 #: with the share of all other words last.
 Reference = tuple[np.ndarray, list[bytes], np.ndarray]
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                         common: int = 40, min_words: int = 20_000) -> dict[str, Reference]:
-    """References of every language with at least ``min_words`` words, and of all texts as "".
+    """References of every language with at least ``min_words`` words.
 
-    All texts are counted.  A task reports a word of a language only if it makes up
+    A task reports a word of a language only if it makes up
     a thousandth of the words there; the most frequent ones become ``common``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = pc.fill_null(batch.column(0), "")
+            langs = batch.column(0)
             for lang in pc.unique(langs).to_pylist():
                 texts = batch.column(1).filter(pc.equal(langs, lang))
                 joined = b" ".join(text_bytes(texts))
@@ -75,14 +76,12 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                      pa.array(n, pa.int64())], ["lang", "word", "kind", "n"])
 
     counted = (docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-               .mapInArrow(count, "lang string, word string, kind int, n bigint"))
+               .where("lang <> ''").mapInArrow(count, "lang string, word string, kind int, n bigint"))
     total = stage(counted.groupBy("lang", "kind", "word").agg(F.sum("n").alias("n")), "word-counts")
-    total = (total.where("lang <> ''").union(total.withColumn("lang", F.lit("")))
-             .groupBy("lang", "kind", "word").agg(F.sum("n").alias("n")))
     top = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "word")
     size = F.max(F.when(F.col("kind") == -1, F.col("n"))).over(Window.partitionBy("lang"))
     rows = (total.withColumn("place", F.row_number().over(top)).where(F.col("place") <= common)
-            .withColumn("size", size).where((F.col("size") >= min_words) | (F.col("lang") == ""))
+            .withColumn("size", size).where(F.col("size") >= min_words)
             .orderBy("lang", "kind", "place").collect())
     out = {}
     for lang in {r["lang"] for r in rows}:
@@ -105,7 +104,7 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def judge(texts: list[bytes], langs: list[str | None], references: dict[str, Reference],
           limits: Limits) -> dict[str, np.ndarray]:
-    """The columns of ``COUNTS`` for each text."""
+    """The columns of ``COUNTS`` for each text; distances are NaN without a reference."""
     words = word_hashes(texts)
     n = words.counts
     kinds = np.array([np.bincount(np.frombuffer(t.translate(KIND), np.uint8), minlength=8)
@@ -126,8 +125,8 @@ def judge(texts: list[bytes], langs: list[str | None], references: dict[str, Ref
         covered[at[again] + i] = True
     repeated = np.bincount(owner[covered], minlength=len(texts))
 
-    kind_distance, word_distance = np.zeros(len(texts)), np.zeros(len(texts))
-    known = np.array([lang if lang in references else "" for lang in (x or "" for x in langs)])
+    kind_distance, word_distance = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
+    known = np.array([x or "" for x in langs])
     lowered = word_hashes(texts, lower=True).hashes
     for lang in set(known.tolist()) & references.keys():
         rows = np.flatnonzero(known == lang)
@@ -154,16 +153,16 @@ def rate_documents(docs: DataFrame, limits: Limits = Limits(), id_col: str = "do
                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """doc_id and the columns of ``COUNTS`` for every document.
 
-    A null text has no words and fails.  A null or rare language is compared with
-    all texts together.
+    A null text has no words and fails.  Where the language is null or rare, the
+    distances are null and only the other rules count.
     """
     references = language_references(docs, text_col, lang_col)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1)):
             found = judge(text_bytes(batch.column(1)), batch.column(2).to_pylist(), references, limits)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())],
-                                             ["doc_id", *found])
+            columns = [pa.array(x, from_pandas=True) for x in found.values()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *found])
 
     return docs.select(id_col, text_col, F.col(lang_col).cast("string")).mapInArrow(
         rate, f"doc_id {docs.schema[id_col].dataType.simpleString()}, {COUNTS}")

@@ -137,6 +137,17 @@ def test_quality_counts(docs, texts):
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_rare_languages_have_no_distance(spark):
+    # invented words in two scripts
+    other = prose(9, 120).translate(str.maketrans("abcdefgh", "абвгдежз"))
+    rows = [(i, prose(i, 3000), "xx", "") for i in range(8)] + [(8, other, "yy", ""), (9, other, None, "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r["doc_id"]: r for r in quality_rules.rate_documents(docs).collect()}
+    assert all(r["kept"] for r in got.values())
+    assert got[0]["kind_distance"] is not None and got[8]["kind_distance"] is got[9]["word_distance"] is None
+    assert quality_rules.good_documents(docs).count() == 10
+
+
 def test_lines_stay_once(spark):
     line = prose(5, 40)
     edited = line[:-1] + ("a" if line[-1] != "a" else "b")
