@@ -53,8 +53,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                         common: int = 40, min_words: int = 20_000) -> dict[str, Reference]:
     """References of every language with at least ``min_words`` words.
 
-    A task reports a word of a language only if it makes up
-    a thousandth of the words there; the most frequent ones become ``common``.
+    All words are counted; the ``common`` most frequent ones are kept.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,13 +66,13 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                 words = pa.array([joined.lower()]).cast(pa.binary())
                 words = pc.ascii_split_whitespace(words.cast(pa.string())).flatten()
                 seen = pc.value_counts(words)
-                often = seen.filter(pc.greater_equal(seen.field("counts"), len(words) / 1000))
-                rows = [("", k, int(n)) for k, n in enumerate(kinds[:KINDS])] + [("", -1, len(words))]
-                rows += [(r["values"], -2, r["counts"]) for r in often.to_pylist() if r["values"]]
-                word, kind, n = zip(*rows)
+                seen = seen.filter(pc.not_equal(seen.field("values"), ""))
+                word = pa.concat_arrays([pa.array([""] * (KINDS + 1)), seen.field("values")])
+                kind = np.concatenate([np.arange(KINDS), [-1], np.full(len(seen), -2)]).astype(np.int32)
+                n = np.concatenate([kinds[:KINDS], [len(words)], seen.field("counts").to_numpy()])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(rows)), pa.array(word), pa.array(kind, pa.int32()),
-                     pa.array(n, pa.int64())], ["lang", "word", "kind", "n"])
+                    [pa.repeat(lang, len(word)), word, pa.array(kind), pa.array(n, pa.int64())],
+                    ["lang", "word", "kind", "n"])
 
     counted = (docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
                .where("lang <> ''").mapInArrow(count, "lang string, word string, kind int, n bigint"))

@@ -148,6 +148,13 @@ def test_rare_languages_have_no_distance(spark):
     assert quality_rules.good_documents(docs).count() == 10
 
 
+def test_one_long_document_hides_no_common_words(spark):
+    rows = [(0, "zz " * 60_000, "xx", ""), (1, "aa bb " * 20, "xx", "")]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    _, words, _ = quality_rules.language_references(docs)["xx"]
+    assert words == [b"zz", b"aa", b"bb"]
+
+
 def test_lines_stay_once(spark):
     line = prose(5, 40)
     edited = line[:-1] + ("a" if line[-1] != "a" else "b")
