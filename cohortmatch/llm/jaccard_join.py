@@ -189,7 +189,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest key of their group."""
+    """The row of ``docs``, with all its columns, that has the smallest key of each group.
+
+    Of several rows with that key only one stays of those that are alike.
+    """
     alike = similar_documents(docs, id_col, text_col)
     copies = alike.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    kept = docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    shared = stage(docs.groupBy(F.col(id_col).alias("_shared")).agg(F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("_shared"), "shared-keys")
+    if shared.isEmpty():
+        return kept
+    same = kept[id_col].eqNullSafe(shared["_shared"])
+    rows = stage(kept.join(shared, same, "left_semi").dropDuplicates([id_col, text_col])
+                 .withColumn("_row", F.monotonically_increasing_id()), "rows-with-shared-keys")
+    first = (similar_documents(rows, "_row", text_col).where("doc_id = component_id")
+             .select(F.col("doc_id").alias("_first")))
+    return kept.join(shared, same, "left_anti").unionByName(
+        rows.join(first, rows["_row"] == first["_first"], "left_semi").drop("_row"))

@@ -116,6 +116,14 @@ def test_similar_documents(docs):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, docs, texts):
+    other = spark.createDataFrame([(1, prose(10, 50), None, "")], DOCS)
+    twice = docs.union(docs).union(docs.where("doc_id = 2").withColumn("doc_id", F.lit(1).cast("bigint"))).union(other)
+    got = sorted((r["doc_id"], r["text"] or "") for r in jaccard_join.one_of_each(twice).collect())
+    assert [k for k, _ in got] == [1, 1, 4, 5, 6, 8, 9, 10, 11]
+    assert prose(10, 50) in (got[0][1], got[1][1])
+
+
 def test_repeated_strings(docs, texts):
     raw = {k: (t or "").encode() for k, t in texts.items()}
     seen = Counter(t[i:i + 60] for t in raw.values() for i in range(len(t) - 59))
