@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmatch.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_classifier,
-                             quality_rules, repeats, secret_scan, sharding, token_files)
+from cohortmatch.llm import (centroids, decontaminate, jaccard_join, line_dedup, packing,
+                             quality_classifier, quality_rules, ranked_search, repeats, secret_scan,
+                             sentence_pieces, sharding, token_files)
 from cohortmatch.session import new_work_dir
 from cohortmatch.sources.tables import read_table
 
@@ -100,3 +101,24 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that repeat anywhere."""
     left = repeats.cut_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and digest of the text made from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster and distance, with the clusters' inertia and centroids."""
+    return centroids.cluster_report(*centroids.cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item by their words."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"),
+                                read_table(spark, data_dir, "benchmark"))
