@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmatch.operators.ranks import count_below, prefix_sums
-from cohortmatch.session import bounded_broadcast
+from cohortmatch.session import stored
 
 HIST_BINS = 20
 DENSITY_POINTS = 200
@@ -45,7 +45,7 @@ def roc_curve(rows: DataFrame, group_cols: Sequence[str] = ("run_id",), score: s
     group_cols = list(group_cols)
     counts = _class_counts(rows, group_cols, score, label)
     pre = prefix_sums(counts, group_cols, score, ["pos", "neg", "one"], descending=True)
-    totals = bounded_broadcast(_totals(rows, group_cols, label)
+    totals = stored(_totals(rows, group_cols, label)
                                .where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)))
     pts = pre.join(totals, group_cols, "inner").select(
         *group_cols,
@@ -104,7 +104,7 @@ def approx_roc_auc(rows: DataFrame, group_cols: Sequence[str] = ("run_id",),
     fr = [i / bins for i in range(1, bins)]
     cuts = rows.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(score, fr, accuracy)).alias("_cuts"))
-    b = rows.join(bounded_broadcast(cuts), group_cols, "inner")
+    b = rows.join(stored(cuts), group_cols, "inner")
     below = count_below("_cuts", F.col(score), bins)
     is_cut = F.array_contains("_cuts", F.col(score)).cast("int")
     b = b.withColumn("_bin", below * F.lit(2) + is_cut)
@@ -163,7 +163,7 @@ def histogram(rows: DataFrame, group_cols: Sequence[str] = ("run_id",), score: s
     group_cols = list(group_cols)
     count_cols = count_cols or {"n": F.lit(True)}
     rows = rows.where(F.col(score).isNotNull())
-    stats = bounded_broadcast(_bin_stats(rows, group_cols, score))
+    stats = stored(_bin_stats(rows, group_cols, score))
     binned = rows.join(stats, group_cols, "inner").withColumn("bin", _bin_of(score))
     counts = binned.groupBy(*group_cols, "bin").agg(
         *[F.count_if(cond).cast("bigint").alias(name) for name, cond in count_cols.items()])
@@ -220,7 +220,7 @@ def kernel_density(rows: DataFrame, group_cols: Sequence[str] = ("run_id",),
     stats = stats.withColumn("_hi", F.col("_max") + F.lit(3.0) * F.col("_h"))
     stats = stats.withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(points - 1))
     stats = stats.withColumn("_gid", F.xxhash64(*group_cols))
-    stats = bounded_broadcast(stats)
+    stats = stored(stats)
     feed = rows.join(stats, group_cols, "inner").select(
         "_gid", F.col(score).cast("double").alias("_s"), "_lo", "_step", "_h")
     schema = T.StructType([T.StructField("_gid", T.LongType()),

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cohortmatch.operators.grouped import map_sorted_groups
 from cohortmatch.operators.ranks import count_below
-from cohortmatch.session import bounded_broadcast
+from cohortmatch.session import stored
 
 #: Value buckets per axis and group.
 TAU_BUCKETS = 128
@@ -107,7 +107,7 @@ def discordant_pairs(points: DataFrame, group_cols: Sequence[str], buckets: int
     cuts = points.groupBy(*group_cols).agg(
         F.percentile_approx("x", fr, 10_000).alias("_cx"),
         F.percentile_approx("y", fr, 10_000).alias("_cy"))
-    p = points.join(bounded_broadcast(cuts), group_cols, "inner").select(
+    p = points.join(stored(cuts), group_cols, "inner").select(
         *group_cols, "x", "y", "w",
         count_below("_cx", F.col("x"), buckets).alias("bx"),
         count_below("_cy", F.col("y"), buckets).alias("by"))

@@ -13,10 +13,8 @@ A study-year's current cohort is routed day by day:
   1 and each of its m controls 1/m.
 
 Strata are independent, so the greedy step runs as one grouped job over all
-days at once.  A stratum is further split wherever an empty caliper-wide score
-cell separates its rows: no pair can cross such a gap, so the split never
-changes a match, and a hot stratum is spread over several tasks wherever its
-scores allow.
+days at once.  A stratum too large for one task is cut into ranges of scores that
+are matched side by side, with the same result (see ``operators.proposals``).
 """
 
 from __future__ import annotations
@@ -26,14 +24,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmatch.functions import columns as C
 from cohortmatch.operators.grouped import map_sorted_groups
-from cohortmatch.session import bounded_broadcast
+from cohortmatch.operators.proposals import FreeControls, match_in_ranges
+from cohortmatch.session import stored
 
 DAY = ("study", "yr", "index_day")
 #: Columns of a matched cohort.
@@ -100,7 +98,7 @@ def prepare_plan_rows(cohort: DataFrame, subject_scores: DataFrame, plans: DataF
     values = F.array(*[F.col(k).cast("string") for k in KEY_CANDIDATES])
     lookup = F.map_from_arrays(names, values)
     skey = F.transform("exact_keys", lambda k: F.try_element_at(lookup, k))
-    p = bounded_broadcast(plans.select("study", "yr", "plan_id", "treated_value", "exact_keys",
+    p = stored(plans.select("study", "yr", "plan_id", "treated_value", "exact_keys",
                                        "k", "caliper", "max_dates"))
     joined = cohort.join(p, ["study", "yr"], "inner")
     params = {"_k": F.col("k"), "_caliper": F.col("caliper").cast("double"),
@@ -158,13 +156,13 @@ def day_routes(rows: DataFrame) -> DataFrame:
 
 def singleton_candidates(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Every scored control that shares the lone treated row's day and exact keys."""
-    sdays = bounded_broadcast(routes.where(F.col("branch") == "singleton").select(*DAY))
+    sdays = stored(routes.where(F.col("branch") == "singleton").select(*DAY))
     srows = rows.join(sdays, list(DAY), "left_semi")
     treated = (srows.where(F.col("is_treated") & F.col("pscore").isNotNull() & F.col("keys_ok"))
                .select(*DAY, "skey", F.col("enrolid").alias("treated_enrolid"),
                        F.col("pscore").alias("_tscore")))
     controls = srows.where(F.col("is_control") & F.col("pscore").isNotNull() & F.col("keys_ok"))
-    pairs = controls.join(bounded_broadcast(treated), [*DAY, "skey"], "inner")
+    pairs = controls.join(stored(treated), [*DAY, "skey"], "inner")
     return pairs.select(*DAY, "treated_enrolid", F.col("enrolid").alias("control_enrolid"),
                         F.abs(F.col("pscore") - F.col("_tscore")).alias("abs_diff"),
                         "vax", "agegrp", "medication_use", "pscore", "_sk", "_sw", "plan_id")
@@ -183,7 +181,7 @@ def singleton_nearest(candidates: DataFrame) -> DataFrame:
 
 def singleton_sets(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Matched rows of singleton days: the treated row plus its nearest controls."""
-    sdays = bounded_broadcast(routes.where(F.col("branch") == "singleton").select(*DAY))
+    sdays = stored(routes.where(F.col("branch") == "singleton").select(*DAY))
     treated = rows.join(sdays, list(DAY), "left_semi").where(F.col("is_treated")).select(
         *DAY, "enrolid", "vax", "agegrp", "medication_use", "pscore",
         F.lit(1.0).alias("match_weight"), "plan_id")
@@ -204,7 +202,7 @@ def greedy_rows(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Rows of greedy days (within ``max_dates`` when set), with the day's ordinal."""
     g = routes.where((F.col("branch") == "greedy")
                      & (F.col("_max_dates").isNull() | (F.col("iteration") <= F.col("_max_dates"))))
-    return rows.join(bounded_broadcast(g.select(*DAY, "iteration")), list(DAY), "inner")
+    return rows.join(stored(g.select(*DAY, "iteration")), list(DAY), "inner")
 
 
 def caliper_widths(grows: DataFrame, routes: DataFrame) -> DataFrame:
@@ -225,183 +223,90 @@ def caliper_widths(grows: DataFrame, routes: DataFrame) -> DataFrame:
                       F.coalesce("n_control", zero).alias("n_control"), width.alias("width"))
 
 
+#: Columns of greedy pairs: the day, both subjects, the choice and what both rows carry on.
 PAIR_SCHEMA = T.StructType([
     T.StructField("study", T.StringType()),
     T.StructField("yr", T.IntegerType()),
     T.StructField("index_day", T.DateType()),
-    T.StructField("_sid", T.IntegerType()),
-    T.StructField("_comp", T.LongType()),
     T.StructField("treated_enrolid", T.LongType()),
     T.StructField("control_enrolid", T.LongType()),
     T.StructField("match_round", T.IntegerType()),
     T.StructField("abs_diff", T.DoubleType()),
-    T.StructField("_set", T.IntegerType()),
-    T.StructField("_m", T.IntegerType()),
-    T.StructField("t_vax", T.StringType()),
-    T.StructField("t_agegrp", T.StringType()),
-    T.StructField("t_med", T.StringType()),
-    T.StructField("t_score", T.DoubleType()),
-    T.StructField("c_vax", T.StringType()),
-    T.StructField("c_agegrp", T.StringType()),
-    T.StructField("c_med", T.StringType()),
-    T.StructField("c_score", T.DoubleType()),
+    T.StructField("n_same_score", T.LongType()),
 ])
-
-
-def _find(parent: list[int], x: int) -> int:
-    root = x
-    while parent[root] != root:
-        root = parent[root]
-    while parent[x] != root:
-        parent[x], x = root, parent[x]
-    return root
+#: Rows of a stratum that one task matches on its own.
+STRATUM_ROWS = 500_000
 
 
 def greedy_pairs_local(t_score: np.ndarray, t_order: Sequence[str], c_score: np.ndarray,
-                       c_id: np.ndarray, width: float, k: int) -> list[tuple[int, int, int, float]]:
+                       c_id: np.ndarray, width: float, k: int) -> list[tuple[int, int, int, float, int]]:
     """Greedy nearest-neighbour matching without replacement inside one stratum.
 
-    Returns (treated index, control index, round, |difference|).  In each of
-    ``k`` rounds every treated row, in ``t_order`` order, takes the unused
-    control with the smallest |difference| (ties: smaller id) if it is at most
-    ``width``.  Controls are grouped by distinct score; a group is always used
-    in id order, and exhausted groups are skipped with union-find pointers, so
-    a round costs O(n log n).
+    Returns (treated index, control index, round, |difference|, free controls of
+    that score).  In each of ``k`` rounds every treated row, in ``t_order`` order,
+    takes the unused control with the smallest |difference| (ties: smaller id) if
+    it is at most ``width``.
     """
-    if len(t_score) == 0 or len(c_score) == 0:
-        return []
-    c_sort = np.lexsort((c_id, c_score))
-    cs = c_score[c_sort]
-    vals, starts, counts = np.unique(cs, return_index=True, return_counts=True)
-    g = len(vals)
-    vals_l = vals.tolist()
-    ptr = starts.tolist()
-    end = (starts + counts).tolist()
-    ids_sorted = c_id[c_sort].tolist()
-    right = list(range(g + 1))          # right[x]: first alive group >= x (g = none)
-    left = list(range(g + 1))           # left[x + 1]: last alive group <= x (0 = none)
-    t_rank = sorted(range(len(t_score)), key=lambda i: t_order[i])
-    ts = t_score.tolist()
-    out: list[tuple[int, int, int, float]] = []
-    inf = float("inf")
-    for rnd in range(1, k + 1):
-        for ti in t_rank:
-            s = ts[ti]
-            pos = int(np.searchsorted(vals, s, side="left"))
-            r = _find(right, pos)
-            lft = _find(left, pos) - 1
-            dr = vals_l[r] - s if r < g else inf
-            dl = s - vals_l[lft] if lft >= 0 else inf
-            if dr < dl:
-                pick, d = r, dr
-            elif dl < dr:
-                pick, d = lft, dl
-            elif dr == inf:
-                continue
-            else:
-                pick = r if ids_sorted[ptr[r]] < ids_sorted[ptr[lft]] else lft
-                d = dr
-            if d > width:
-                continue
-            ci = ptr[pick]
-            out.append((ti, int(c_sort[ci]), rnd, d))
-            ptr[pick] = ci + 1
-            if ptr[pick] == end[pick]:
-                right[pick] = pick + 1
-                left[pick + 1] = pick
+    free = FreeControls(c_score, c_id)
+    ranked = sorted(range(len(t_score)), key=lambda i: t_order[i])
+    scores = t_score.tolist()
+    out = []
+    for number in range(1, k + 1):
+        for t in ranked:
+            diff, _, group = min(free.below(scores[t]), free.above(scores[t]))
+            if diff <= width and group is not None:
+                control, left = free.take(group)
+                out.append((t, control, number, diff, left))
     return out
 
 
 def _greedy_group(pdf: pd.DataFrame) -> pd.DataFrame | None:
-    is_t = pdf["is_treated"].to_numpy(dtype=bool)
-    is_c = pdf["is_control"].to_numpy(dtype=bool)
-    if not is_t.any() or not is_c.any():
+    treated = pdf[pdf["is_treated"]]
+    controls = pdf[pdf["is_control"]]
+    if treated.empty or controls.empty:
         return None
-    t_idx = np.flatnonzero(is_t)
-    c_idx = np.flatnonzero(is_c)
-    score = pdf["pscore"].to_numpy(dtype=np.float64)
-    ids = pdf["enrolid"].to_numpy(dtype=np.int64)
-    order = pdf["_order"].to_numpy()
-    pairs = greedy_pairs_local(score[t_idx], order[t_idx].tolist(), score[c_idx], ids[c_idx],
-                               float(pdf["width"].iloc[0]), int(pdf["_k"].iloc[0]))
-    if not pairs:
-        return None
-    ti = np.array([p[0] for p in pairs], dtype=np.int64)
-    tr = t_idx[ti]
-    cr = c_idx[np.array([p[1] for p in pairs], dtype=np.int64)]
-    uniq, counts = np.unique(ti, return_counts=True)
-    m_of = dict(zip(uniq.tolist(), counts.tolist()))
-    ranked = sorted(uniq.tolist(), key=lambda i: order[t_idx[i]])
-    set_of = {t: n + 1 for n, t in enumerate(ranked)}
-    vax = pdf["vax"].to_numpy()
-    age = pdf["agegrp"].to_numpy()
-    med = pdf["medication_use"].to_numpy()
-    n = len(pairs)
+    t_id, c_id = treated["enrolid"].to_numpy(), controls["enrolid"].to_numpy()
     first = pdf.iloc[0]
-    return pd.DataFrame({
-        "study": [first["study"]] * n, "yr": np.full(n, first["yr"], dtype=np.int32),
-        "index_day": [first["index_day"]] * n,
-        "_sid": np.full(n, first["_sid"], dtype=np.int32),
-        "_comp": np.full(n, first["_comp"], dtype=np.int64),
-        "treated_enrolid": ids[tr], "control_enrolid": ids[cr],
-        "match_round": np.array([p[2] for p in pairs], dtype=np.int32),
-        "abs_diff": np.array([p[3] for p in pairs], dtype=np.float64),
-        "_set": np.array([set_of[t] for t in ti.tolist()], dtype=np.int32),
-        "_m": np.array([m_of[t] for t in ti.tolist()], dtype=np.int32),
-        "t_vax": vax[tr], "t_agegrp": age[tr], "t_med": med[tr], "t_score": score[tr],
-        "c_vax": vax[cr], "c_agegrp": age[cr], "c_med": med[cr], "c_score": score[cr],
-    })
-
-
-def greedy_match(grows: DataFrame, widths: DataFrame) -> DataFrame:
-    """All greedy pairs, with set numbers unique within a day.
-
-    Returns study, yr, index_day, treated_enrolid, control_enrolid,
-    match_round, abs_diff, matched_id, control weight inputs and row details.
+    pairs = greedy_pairs_local(treated["pscore"].to_numpy(), treated["_order"].tolist(),
+                               controls["pscore"].to_numpy(), c_id, float(first["width"]), int(first["_k"]))
+    return pd.DataFrame([(first["study"], first["yr"], first["index_day"], t_id[t], c_id[c], *rest)
+                         for t, c, *rest in pairs], columns=PAIR_SCHEMA.names)
+
+
+def greedy_match(grows: DataFrame, widths: DataFrame, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
+    """All greedy pairs: one row of ``PAIR_SCHEMA`` per control taken.
+
+    Strata of more than ``stratum_rows`` rows are matched in ranges of about that
+    size, side by side.
     """
-    w = bounded_broadcast(widths.where(F.col("width").isNotNull()).select(*DAY, "width"))
-    kept = (grows.where(C.in_support("pscore") & F.col("keys_ok"))
-            .join(w, list(DAY), "inner")
-            # at width 0 only equal scores can pair
-            .withColumn("_cell", F.when(F.col("width") > 0, F.floor(F.expr("pscore / nullif(width, 0)")))
-                        .otherwise(F.hash("pscore").cast("long"))))
-    # Strata and caliper-separated components, numbered on the small cell table.
-    cells = kept.select(*DAY, "skey", "_cell").distinct()
-    ws = Window.partitionBy(*DAY).orderBy("skey")
-    wc = Window.partitionBy(*DAY, "skey").orderBy("_cell")
-    gap = F.coalesce(F.col("_cell") - F.lag("_cell").over(wc), F.lit(1)) > 1
-    cells = cells.select(*DAY, "skey", "_cell", F.dense_rank().over(ws).alias("_sid"),
-                         F.sum(gap.cast("long")).over(wc.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("_comp"))
-    kept = kept.join(bounded_broadcast(cells), [*DAY, "skey", "_cell"], "inner")
-    feed = kept.select(*DAY, "_sid", "_comp", "enrolid", "is_treated", "is_control", "pscore",
-                       "width", "_k", "_order", "vax", "agegrp", "medication_use")
-    pairs = map_sorted_groups(feed, [*DAY, "_sid", "_comp"], _greedy_group, PAIR_SCHEMA)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-    # Set numbers: offsets of earlier (stratum, component) groups within the day.
-    groups = pairs.groupBy(*DAY, "_sid", "_comp").agg(F.max("_set").alias("_nsets"))
-    wo = (Window.partitionBy(*DAY).orderBy("_sid", "_comp")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    groups = groups.select(*DAY, "_sid", "_comp",
-                           F.coalesce(F.sum("_nsets").over(wo), F.lit(0)).alias("_offset"))
-    pairs = pairs.join(bounded_broadcast(groups), [*DAY, "_sid", "_comp"], "inner")
-    return pairs.withColumn("matched_id", (F.col("_offset") + F.col("_set")).cast("bigint"))
+    kept = grows.where(C.in_support("pscore") & F.col("keys_ok")).join(
+        widths.where(F.col("width").isNotNull()).select(*DAY, "width"), list(DAY))
+    kept = stored(kept.select(*DAY, F.sha2(F.to_json("skey"), 256).alias("stratum"), "enrolid", "is_treated",
+                              "is_control", "pscore", "width", "_k", "_order"), "greedy-rows")
+    stratum = [*DAY, "stratum"]
+    large = stored(kept.groupBy(*stratum).agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > stratum_rows), "large-strata")
+    small = kept.join(large, stratum, "left_anti")
+    pairs = map_sorted_groups(small, stratum, _greedy_group, PAIR_SCHEMA)
+    if not large.isEmpty():
+        wide = match_in_ranges(kept.join(large, stratum), stratum, stratum_rows)
+        pairs = pairs.unionByName(wide.select(*PAIR_SCHEMA.names))
+    return stored(pairs, "greedy-pairs")
 
 
 def greedy_sets(pairs: DataFrame, grows: DataFrame) -> DataFrame:
-    """Matched rows of greedy days: treated weight 1, each of m controls 1/m."""
-    day_iter = grows.select(*DAY, "iteration", "plan_id").distinct()
-    treated = pairs.where(F.col("match_round") == 1).select(
-        *DAY, F.col("treated_enrolid").alias("enrolid"), F.col("t_vax").alias("vax"),
-        F.col("t_agegrp").alias("agegrp"), F.col("t_med").alias("medication_use"),
-        F.col("t_score").alias("pscore"), F.lit(1.0).alias("match_weight"), "matched_id")
-    controls = pairs.select(
-        *DAY, F.col("control_enrolid").alias("enrolid"), F.col("c_vax").alias("vax"),
-        F.col("c_agegrp").alias("agegrp"), F.col("c_med").alias("medication_use"),
-        F.col("c_score").alias("pscore"), (F.lit(1.0) / F.col("_m")).alias("match_weight"),
-        "matched_id")
-    sets = treated.unionByName(controls)
-    return sets.join(bounded_broadcast(day_iter), list(DAY), "inner")
+    """Matched rows of greedy days: treated weight 1, each of m controls 1/m.
+
+    A set's number is the id of its treated subject.
+    """
+    sizes = pairs.groupBy(*DAY, "treated_enrolid").agg(F.count(F.lit(1)).alias("_m"))
+    treated = sizes.select(*DAY, F.col("treated_enrolid").alias("enrolid"),
+                           F.lit(1.0).alias("match_weight"), F.col("treated_enrolid").alias("matched_id"))
+    controls = pairs.join(sizes, [*DAY, "treated_enrolid"]).select(
+        *DAY, F.col("control_enrolid").alias("enrolid"), (F.lit(1.0) / F.col("_m")).alias("match_weight"),
+        F.col("treated_enrolid").alias("matched_id"))
+    details = grows.select(*DAY, "enrolid", "vax", "agegrp", "medication_use", "pscore", "iteration", "plan_id")
+    return treated.unionByName(controls).join(details, [*DAY, "enrolid"])
 
 
 def matched_cohort(rows: DataFrame) -> DataFrame:
@@ -421,7 +326,7 @@ def unmatched_treated(grows: DataFrame, widths: DataFrame, pairs: DataFrame) ->
     treated = grows.where(F.col("is_treated"))
     matched = pairs.select(*DAY, F.col("treated_enrolid").alias("enrolid")).distinct()
     left = treated.join(matched, [*DAY, "enrolid"], "left_anti").join(
-        bounded_broadcast(widths.select(*DAY, "width")), list(DAY), "left")
+        stored(widths.select(*DAY, "width")), list(DAY), "left")
     reason = (F.when(F.col("pscore").isNull(), F.lit("no_score"))
               .when(~C.in_support("pscore"), F.lit("trimmed"))
               .when(F.col("width").isNull(), F.lit("no_width"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmatch.session import bounded_broadcast
+from cohortmatch.session import stored
 
 #: Buckets per group; each bucket holds about 1/BUCKETS of a group's values.
 BUCKETS = 512
@@ -55,11 +55,11 @@ def prefix_sums(distinct_values: DataFrame, group_cols: Sequence[str], value_col
     """
     group_cols = list(group_cols)
     key = F.col(value_col) * F.lit(-1.0) if descending else F.col(value_col)
-    rows = distinct_values.withColumn("_ord", key.cast("double"))
+    rows = stored(distinct_values.withColumn("_ord", key.cast("double")), "values")
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = rows.groupBy(*group_cols).agg(
         F.percentile_approx("_ord", fractions, CUT_ACCURACY).alias("_cuts"))
-    rows = rows.join(bounded_broadcast(cuts), group_cols, "inner")
+    rows = rows.join(stored(cuts), group_cols, "inner")
     rows = rows.withColumn("_bucket", count_below("_cuts", F.col("_ord"), buckets))
     rows = rows.drop("_cuts")
 
@@ -75,25 +75,27 @@ def prefix_sums(distinct_values: DataFrame, group_cols: Sequence[str], value_col
           .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.select(
         "*", *[F.coalesce(F.sum(c).over(wr), F.lit(0)).alias(f"_run_{c}") for c in sum_cols])
-    rows = rows.join(bounded_broadcast(offsets), [*group_cols, "_bucket"], "inner")
+    rows = rows.join(stored(offsets), [*group_cols, "_bucket"], "inner")
     out = rows.select(
         *distinct_values.columns,
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"before_{c}") for c in sum_cols])
     return out
 
 
+def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str = "rank") -> DataFrame:
+    """(group, value, rank) for every distinct value: 1 + rows of the group with a smaller one."""
+    counts = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = prefix_sums(counts, group_cols, value_col, ["_n"])
+    return ranked.select(*group_cols, value_col, (F.col("before__n") + F.lit(1)).cast("bigint").alias(rank_col))
+
+
 def min_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
              rank_col: str = "rank") -> DataFrame:
     """``rank()`` semantics per group: 1 + rows with a smaller value; ties share.
 
-    Rows with a null value are left out.  The distinct values are ranked with
-    :func:`prefix_sums`, then joined back on (group, value); a heavily tied
-    value is a skewed join key that adaptive execution splits.
+    Rows with a null value are left out.  ``df`` is read twice, so pass a stored
+    table or a cheap scan.  A heavily tied value is a skewed join key that adaptive
+    execution splits.
     """
-    group_cols = list(group_cols)
-    rows = df.where(F.col(value_col).isNotNull())
-    counts = rows.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_sums(counts, group_cols, value_col, ["_n"])
-    ranked = ranked.select(*group_cols, value_col,
-                           (F.col("before__n") + F.lit(1)).cast("bigint").alias(rank_col))
-    return rows.join(ranked, [*group_cols, value_col], "inner")
+    return df.join(value_ranks(df, group_cols, value_col, rank_col), [*group_cols, value_col])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmatch.functions import columns as C
-from cohortmatch.session import bounded_broadcast
+from cohortmatch.session import stored
 
 CLOGLOG = "cloglog"
 RIDGE = "logit_ridge"
@@ -37,10 +37,10 @@ def distinct_scores(score_runs: DataFrame) -> DataFrame:
 def current_scores(score_runs: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Scores of current runs, one per (run, subject), NaN read as null.
 
-    The run register is broadcast after a size check; score rows are
-    filtered by the broadcast semi-join before the de-duplicating shuffle.
+    The small register of runs is broadcast, so score rows are filtered before the
+    de-duplicating shuffle.
     """
-    runs = bounded_broadcast(current_runs(model_runs).select(
+    runs = stored(current_runs(model_runs).select(
         "run_id", "model", "study", "yr", "fitted_at"))
     scored = score_runs.join(runs, "run_id", "inner")
     return (distinct_scores(scored)
@@ -101,7 +101,7 @@ def seeded_sample(score_runs: DataFrame, fraction: float = 0.2, seed: int = C.SE
 
 def score_coverage(cohort: DataFrame, score_runs: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Per current run: cohort rows with a usable, null or missing score, late rows, orphans."""
-    runs = bounded_broadcast(current_runs(model_runs).select(
+    runs = stored(current_runs(model_runs).select(
         "run_id", "model", "study", "yr", "fitted_at"))
     raw = distinct_scores(score_runs.join(runs.select("run_id"), "run_id", "inner")).select(
         "run_id", "enrolid", "pscore")
@@ -130,7 +130,7 @@ def score_coverage(cohort: DataFrame, score_runs: DataFrame, model_runs: DataFra
 def unscored_rows(cohort: DataFrame, score_runs: DataFrame, model_runs: DataFrame,
                   model: str = CLOGLOG) -> DataFrame:
     """Current rows without a usable score in their study-year's current run."""
-    runs = bounded_broadcast(current_runs(model_runs).where(F.col("model") == model)
+    runs = stored(current_runs(model_runs).where(F.col("model") == model)
                              .select("run_id", "study", "yr", "fitted_at"))
     raw = distinct_scores(score_runs.join(runs.select("run_id"), "run_id", "inner")).select(
         "run_id", "enrolid", "pscore", F.lit(True).alias("_has_row"))
@@ -155,8 +155,8 @@ def rerun_drift(score_runs: DataFrame, model_runs: DataFrame, model: str = CLOGL
              .agg(F.max(F.when(F.col("_r") == 1, F.col("run_id"))).alias("latest_run_id"),
                   F.max(F.when(F.col("_r") == 2, F.col("run_id"))).alias("previous_run_id"))
              .where(F.col("previous_run_id").isNotNull()))
-    pairs = bounded_broadcast(pairs)
-    role = bounded_broadcast(
+    pairs = stored(pairs)
+    role = stored(
         pairs.select("study", "yr", F.col("latest_run_id").alias("run_id"), F.lit(1).alias("_latest"))
         .unionByName(pairs.select("study", "yr", F.col("previous_run_id").alias("run_id"),
                                   F.lit(0).alias("_latest"))))

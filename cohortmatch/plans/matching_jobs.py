@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmatch.operators import matching as M
 from cohortmatch.plans import common
-from cohortmatch.session import new_work_dir
+from cohortmatch.session import new_work_dir, stored
 from cohortmatch.sources import catalog
 
 DAY = list(M.DAY)
@@ -15,9 +15,9 @@ DAY = list(M.DAY)
 
 def matching_rows(spark: SparkSession, data_dir: str, spec: M.MatchSpec = M.MatchSpec()
                   ) -> DataFrame:
-    """Current-cohort rows of either arm with their current cloglog score."""
+    """Current-cohort rows of either arm with their current cloglog score, stored once."""
     scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
-    return M.prepare_rows(common.current_cohort(spark, data_dir), scores, spec)
+    return stored(M.prepare_rows(common.current_cohort(spark, data_dir), scores, spec), "match-rows")
 
 
 def singleton_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from cohortmatch.operators import kendall as kd
 from cohortmatch.operators import ranks
 from cohortmatch.operators import scores as score_ops
 from cohortmatch.plans import common
+from cohortmatch.session import stored
 from cohortmatch.sources import tables
 
 STUDY_YEAR = ["study", "yr"]
@@ -75,8 +75,8 @@ def rerun_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled scores, kept for the several aggregations that read them."""
-    return common.labelled_scores(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Labelled scores, stored for the several aggregations that read them."""
+    return stored(common.labelled_scores(spark, data_dir), "labelled-scores")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = common.current_scores(spark, data_dir).select("run_id", "enrolid", "pscore")
+    scored = stored(common.current_scores(spark, data_dir).select("run_id", "enrolid", "pscore"), "scores")
     return ranks.min_rank(scored, ["run_id"], "pscore", "score_rank").select(
         "run_id", "enrolid", "pscore", "score_rank")
 
@@ -156,9 +156,10 @@ def rank_disagreement(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     """Per study-year, the subjects whose two model ranks differ most."""
     both = common.aligned_scores(spark, data_dir).where(
         F.col("pred_cloglog").isNotNull() & F.col("pred_ridge").isNotNull())
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    r1 = ranks.min_rank(both, STUDY_YEAR, "pred_cloglog", "rank_cloglog")
-    r2 = ranks.min_rank(r1, STUDY_YEAR, "pred_ridge", "rank_ridge")
+    both = stored(both, "aligned-scores")
+    own = ranks.value_ranks(both, STUDY_YEAR, "pred_cloglog", "rank_cloglog")
+    other = ranks.value_ranks(both, STUDY_YEAR, "pred_ridge", "rank_ridge")
+    r2 = both.join(own, [*STUDY_YEAR, "pred_cloglog"]).join(other, [*STUDY_YEAR, "pred_ridge"])
     diff = F.abs(F.col("rank_cloglog") - F.col("rank_ridge")).cast("bigint")
     w = Window.partitionBy(*STUDY_YEAR).orderBy(F.col("rank_diff").desc(), F.col("enrolid"))
     return (r2.withColumn("rank_diff", diff)

@@ -1,15 +1,10 @@
-"""Session helpers: shared work folders, checked broadcasts and a local session."""
+"""Session helpers: shared work folders, stored tables and a local session."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest row count a side may have to be broadcast by ``bounded_broadcast``.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -53,21 +48,32 @@ def shared_root(spark: SparkSession) -> str:
     return (got or root).rstrip("/")
 
 
+_MADE: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder, made by its first writer, under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE.append(f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}")
+    return _MADE[-1]
+
+
+def clear_work(spark: SparkSession) -> None:
+    """Delete the work folders that this process has made since the last call.
+
+    Results still to be read may lie there, so call it once they are saved.
+    """
+    while _MADE:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
+def stored(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once to the shared folder and return it as read from there.
 
-    The frame is persisted while it is checked, so the broadcast reuses the
-    rows the check computed.  Beyond the bound the frame is returned
-    unchanged and Spark plans a shuffle join instead.
+    What reads it afterwards doesn't compute it again, also when executors are
+    lost.  Spark knows the stored size and so broadcasts the table in joins only
+    below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(small)
-    small.unpersist()
-    return df
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Greedy and singleton matching on small hand-built cohorts, checked by brute force."""
 
 import datetime as dt
+import hashlib
 import random
 
 import numpy as np
@@ -41,7 +42,7 @@ def test_greedy_local_matches_brute_force_with_ties():
         got = M.greedy_pairs_local(np.array([s for _, s in treated]), order,
                                    np.array([s for _, s in controls], dtype=float),
                                    np.array([c for c, _ in controls], dtype=np.int64), width, k)
-        got = [(treated[t][0], controls[c][0], r) for t, c, r, _ in got]
+        got = [(treated[t][0], controls[c][0], r) for t, c, r, _, _ in got]
         assert sorted(got) == sorted(expect)
 
 
@@ -125,3 +126,28 @@ def test_day_of_equal_scores_matches_at_width_zero(spark):
     scores = _scores(spark, [("ZK", 2018, r[0], 0.5) for r in rows])
     prepared = M.prepare_rows(_cohort(spark, rows), scores, M.MatchSpec(caliper=0.2))
     assert {r.enrolid for r in M.matched_cohort(prepared).collect()} == {1, 2, 11, 12, 13}
+
+
+def test_dense_stratum_in_many_ranges_equals_plain_loop(spark):
+    rng = random.Random(11)
+    day = dt.datetime(2018, 1, 1)
+    # two strata without gaps: one with too few controls and many equal scores, one with plenty
+    people = [(i, rng.random() < share, key, round(rng.random(), digits))
+              for i, (share, key, digits) in enumerate([(0.6, "a", 2)] * 500 + [(0.2, "b", 6)] * 500)]
+    cohort = _cohort(spark, [(i, "ZK", 2018, "Vaccinated" if t else "Unvaccinated", day, key, "none")
+                             for i, t, key, _ in people])
+    scores = _scores(spark, [("ZK", 2018, i, s) for i, _, _, s in people])
+    rows = M.prepare_rows(cohort, scores, M.MatchSpec(caliper=0.5))
+    routes = M.day_routes(rows)
+    grows = M.greedy_rows(rows, routes)
+    widths = M.caliper_widths(grows, routes)
+    width = widths.first().width
+    want = []
+    for stratum in "ab":
+        own = [(i, t, s) for i, t, key, s in people if key == stratum and s >= 1e-9 and s < 1]
+        treated = sorted([(i, s) for i, t, s in own if t], key=lambda x: hashlib.md5(f"42:{x[0]}".encode()).hexdigest())
+        want += brute_greedy(treated, [(i, s) for i, t, s in own if not t], width, 3)
+    whole = sorted(map(tuple, M.greedy_match(grows, widths).collect()))
+    assert sorted(r[3:6] for r in whole) == sorted(want)
+    # 500 rows in ranges of 90: several tasks for each stratum
+    assert sorted(map(tuple, M.greedy_match(grows, widths, stratum_rows=90).collect())) == whole
