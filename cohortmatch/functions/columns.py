@@ -99,6 +99,11 @@ def days_since_epoch(c: str | Column = "index_dt") -> Column:
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 
+def year_start(yr: str | Column = "yr") -> Column:
+    """Days from 1970-01-01 to the first of January of a year."""
+    return F.unix_date(F.make_date(col(yr), F.lit(1), F.lit(1)))
+
+
 def band(c: str | Column, edges: Sequence[float] = AGE_EDGES,
          labels: Sequence[str] = AGE_LABELS) -> Column:
     """Label a number by exclusive upper bounds; null falls to the last label."""

@@ -47,6 +47,61 @@ def test_cloglog_separated_level_takes_the_limit(spark):
         2 * math.log(.2) + 8 * math.log(.8), rel=1e-9)
 
 
+def test_standard_errors_equal_closed_form(spark):
+    """Two levels: the fit's margins are those of the group means, with known variances."""
+    model = MD.fit(spark, MD.model_rows(_one_factor(spark, 2, 5), SPEC), SPEC)
+    got = {r.term: r for r in MD.coefficient_table(spark, model).collect()}
+
+    def variance(p, n=10):  # of log(-log(1 - p)) at the share p of n rows
+        return p / (n * (1 - p) * math.log1p(-p) ** 2)
+
+    def margin(p):
+        return math.log(-math.log1p(-p))
+
+    kept = got["agegrp=a"]
+    assert got["intercept"].estimate == pytest.approx(margin(0.5), abs=1e-6)
+    assert got["intercept"].std_error == pytest.approx(math.sqrt(variance(0.5)), rel=1e-5)
+    assert kept.estimate == pytest.approx(margin(0.2) - margin(0.5), abs=1e-6)
+    assert kept.std_error == pytest.approx(math.sqrt(variance(0.2) + variance(0.5)), rel=1e-5)
+    assert kept.p_value == pytest.approx(math.erfc(abs(kept.estimate / kept.std_error) / math.sqrt(2)))
+
+
+def test_terms_told_by_others_and_one_sided_levels(spark):
+    """``sex`` repeats ``agegrp``, and everybody of level c is treated."""
+    rows = [(i, "ZK", 2018, "Vaccinated" if i % 3 == 0 or level == "c" else "Unvaccinated", level, level + "x")
+            for i, level in enumerate("aabbbcc" * 12)]
+    spec = MD.ModelSpec("cloglog", ("agegrp", "sex"), ())
+    cohort = spark.createDataFrame(rows, "enrolid long, study string, yr int, vax string, agegrp string, sex string")
+    model = MD.fit(spark, MD.model_rows(cohort, spec), spec)
+    got = {r.term: (r.estimate, r.std_error) for r in MD.coefficient_table(spark, model).collect()}
+    assert got["agegrp=c"] == got["sex=cx"] == (math.inf, None)
+    known = [t for t, (_, error) in got.items() if error is not None]
+    assert "intercept" in known and len(known) == 2 and model.fits[("ZK", 2018)].n_params == 3
+
+
+def test_parted_arms_take_the_limit(spark):
+    """No single level tells the arms apart, but a number does."""
+    rows = [(i, "ZK", 2018, "Vaccinated" if i > 20 else "Unvaccinated", "ab"[i % 2], float(i)) for i in range(40)]
+    spec = MD.ModelSpec("cloglog", ("agegrp",), ("nb_inpat",))
+    cohort = MD.model_rows(spark.createDataFrame(
+        rows, "enrolid long, study string, yr int, vax string, agegrp string, nb_inpat double"), spec)
+    model = MD.fit(spark, cohort, spec)
+    assert {r.enrolid: round(r.pscore, 6) for r in MD.score_rows(cohort, model).collect()} == {
+        i: float(i > 20) for i in range(40)}
+
+
+def test_too_many_levels_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(MD, "MOST_FEATURES", 0)
+    with pytest.raises(ValueError, match="too many covariate levels"):
+        MD.fit(spark, MD.model_rows(_one_factor(spark, 2, 5), SPEC), SPEC)
+
+
+def test_unfinished_fits_are_an_error(spark):
+    few = MD.ModelSpec("cloglog", ("agegrp",), (), max_iter=1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        MD.fit(spark, MD.model_rows(_one_factor(spark, 2, 5), few), few)
+
+
 def test_ridge_matches_direct_newton(spark):
     import numpy as np
     rng = np.random.default_rng(0)
@@ -60,10 +115,12 @@ def test_ridge_matches_direct_newton(spark):
                                      "agegrp string, nb_inpat double")
     spec = MD.ModelSpec("logit", ("agegrp",), ("nb_inpat",), reg_param=1.0)
     model = MD.fit(spark, MD.model_rows(df, spec), spec)
-    f = model.fits[("ZK", 2018)]
+    got = {r.term: r.estimate for r in MD.coefficient_table(spark, model).collect()}
+    terms = ["intercept", *sorted(t for t in got if "=" in t), "nb_inpat"]
+    assert sorted(got) == sorted(terms) and len(terms) == 4
     # Direct objective minimum: mean log-loss + 0.5 * sum (b_j s_j)^2.
-    levels = {t.split("=")[1]: j for j, t in enumerate(f.layout.terms) if "=" in t}
-    X = np.zeros((300, len(f.layout.terms)))
+    levels = {t.split("=")[1]: j for j, t in enumerate(terms) if "=" in t}
+    X = np.zeros((300, len(terms)))
     X[:, 0] = 1
     y = np.array([1.0 if r[3] == "Vaccinated" else 0.0 for r in rows])
     for i, r in enumerate(rows):
@@ -78,7 +135,7 @@ def test_ridge_matches_direct_newton(spark):
         g = X.T @ (y - p) / 300 - s * s * b
         H = (X.T * (p * (1 - p))) @ X / 300 + np.diag(s * s)
         b = b + np.linalg.solve(H, g)
-    assert np.allclose(f.coef, b, rtol=1e-6, atol=1e-8)
+    assert np.allclose([got[t] for t in terms], b, rtol=1e-6, atol=1e-8)
 
 
 def test_census_parsing_and_quarantine(spark):
