@@ -37,6 +37,8 @@ DAY = ("study", "yr", "index_day")
 #: Columns of a matched cohort.
 MATCH_COLUMNS = ("study", "yr", "index_day", "enrolid", "vax", "agegrp", "medication_use",
                  "pscore", "match_weight", "matched_id", "iteration")
+MATCH_DDL = ("study string, yr int, index_day date, enrolid bigint, vax string, agegrp string, "
+             "medication_use string, pscore double, match_weight double, matched_id bigint, iteration int")
 #: Columns that may serve as exact-match keys.
 KEY_CANDIDATES = ("agegrp", "medication_use", "sex", "race", "region", "cost_lvl", "comor",
                   "conco_vax", "prev_use", "nb_inpat", "nb_outpt_er")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.operators import matching as M
 from cohortmatch.plans import common
 from cohortmatch.session import new_work_dir, stored
-from cohortmatch.sources import catalog
+from cohortmatch.sources import catalog, tables
 
 DAY = list(M.DAY)
 
@@ -90,6 +92,41 @@ def matched_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.matched_summary(matched_cohort_given_scores(spark, data_dir))
 
 
+def greedy_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every greedy match with what made it delicate.
+
+    Adds how many free controls had the chosen one's score, the length of the pair's
+    medication text, and how many versions of either subject were extracted.
+    """
+    _, _, grows, _, pairs = _greedy(spark, data_dir)
+    versions = tables.cohort_extract(spark, data_dir).groupBy("study", "yr", "enrolid").agg(
+        F.count_distinct("extracted_at").alias("versions"))
+    rows = stored(grows.join(versions, ["study", "yr", "enrolid"]).select(
+        *DAY, "enrolid", "versions", F.char_length("medication_use").alias("key_length")), "versions")
+    treated = rows.withColumnsRenamed({"enrolid": "treated_enrolid", "versions": "treated_versions"})
+    control = rows.drop("key_length").withColumnsRenamed(
+        {"enrolid": "control_enrolid", "versions": "control_versions"})
+    return pairs.join(treated, [*DAY, "treated_enrolid"]).join(control, [*DAY, "control_enrolid"]).select(
+        *DAY, "treated_enrolid", "control_enrolid", "match_round", "abs_diff", "n_same_score", "key_length",
+        "treated_versions", "control_versions")
+
+
+#: What an outcome analysis adjusts for, beside the match columns.
+OUTCOME_COVARIATES = ("agegrp", "sex", "race", "region", "nb_inpat", "nb_outpt_er", "cost_lvl", "comor",
+                      "conco_vax", "prev_use", "medication_use")
+
+
+def matched_cohort_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched cohort with each subject's covariates as stored, saved by study and year."""
+    matched = matched_cohort_given_scores(spark, data_dir).drop("agegrp", "medication_use")
+    subject = common.current_cohort(spark, data_dir).select(
+        "study", "yr", "enrolid", "index_dt", *OUTCOME_COVARIATES)
+    rows = matched.join(subject, ["study", "yr", "enrolid"]).select(
+        *DAY, "enrolid", "vax", "index_dt", *OUTCOME_COVARIATES, "pscore", "match_weight", "matched_id",
+        "iteration")
+    return catalog.export_and_read(rows, new_work_dir(spark, "matched-covariates"))
+
+
 def matched_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the matched cohort partitioned by study and yr, rewrite one partition, read back.
 
@@ -123,29 +160,41 @@ def validate_plans(plans: DataFrame) -> None:
         raise ValueError(f"invalid matching plans: {[tuple(r) for r in found]}")
 
 
-def run_plans(spark: SparkSession, data_dir: str, plans: DataFrame, out_dir: str) -> DataFrame:
-    """Match every plan not yet exported and write its study-year partitions.
+PLAN_KEY = ["plan_id", "study", "yr"]
 
-    Finished plans are recorded in ``<out_dir>/_plans_done`` after their rows
-    are written, so a restart skips study-years already fully written, and a
-    rerun rewrites the same partitions with the same rows.
+
+def export_plans(spark: SparkSession, data_dir: str, plans: DataFrame, out_dir: str) -> Iterator[Row]:
+    """Match every plan without a finished export and write its study-year, one after the other.
+
+    Yields each plan once its study-year lies in ``<out_dir>/matched`` and is recorded
+    in ``<out_dir>/finished``.  Stopped at any point, the next call leaves out what is
+    recorded and replaces what is not.
     """
     validate_plans(plans)
-    data = f"{out_dir}/matched"
-    done_path = f"{out_dir}/_plans_done"
-    todo = plans
-    if catalog.path_exists(spark, done_path):
-        done = spark.read.parquet(done_path)
-        todo = plans.join(done, ["plan_id", "study", "yr"], "left_anti")
-    todo = todo.persist()
-    if todo.limit(1).count():
-        scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
-        rows = M.prepare_plan_rows(common.current_cohort(spark, data_dir), scores, todo)
-        matched = M.matched_cohort(rows).select("plan_id", *M.MATCH_COLUMNS)
-        catalog.export_partitioned(matched, data)
-        todo.select("plan_id", "study", "yr").write.mode("append").parquet(done_path)
-    todo.unpersist()
-    return spark.read.parquet(data).select("plan_id", *M.MATCH_COLUMNS)
+    finished = f"{out_dir}/finished"
+    if catalog.path_exists(spark, finished):
+        plans = plans.join(spark.read.parquet(finished), PLAN_KEY, "left_anti")
+    plans = stored(plans, "open-plans")
+    if plans.isEmpty():
+        return
+    scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
+    rows = stored(M.prepare_plan_rows(common.current_cohort(spark, data_dir), scores, plans), "match-rows")
+    matched = M.matched_cohort(rows).select("plan_id", *M.MATCH_COLUMNS)
+    matched = catalog.export_and_read(matched, new_work_dir(spark, "matched-plans"))
+    for plan in plans.select(PLAN_KEY).orderBy("plan_id").collect():
+        own = matched.where((F.col("study") == plan["study"]) & (F.col("yr") == plan["yr"]))
+        catalog.export_partitioned(own, f"{out_dir}/matched")
+        spark.createDataFrame([plan], plans.select(PLAN_KEY).schema).write.mode("append").parquet(finished)
+        yield plan
+
+
+def run_plans(spark: SparkSession, data_dir: str, plans: DataFrame, out_dir: str) -> DataFrame:
+    """Export every plan that isn't yet and return the folder's rows of ``plans``."""
+    for _ in export_plans(spark, data_dir, plans, out_dir):
+        pass
+    schema = f"plan_id bigint, {M.MATCH_DDL}"
+    return (spark.read.schema(schema).parquet(f"{out_dir}/matched")
+            .join(plans.select(PLAN_KEY), PLAN_KEY, "left_semi").select("plan_id", *M.MATCH_COLUMNS))
 
 
 def plan_matching_batch(spark: SparkSession, data_dir: str) -> DataFrame:

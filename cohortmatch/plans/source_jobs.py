@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmatch.operators import cohort as cohort_ops
 from cohortmatch.plans import common
 from cohortmatch.session import new_work_dir, shared_root
 from cohortmatch.sources import catalog, census, tables
@@ -59,7 +60,17 @@ def study_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_tables(spark, ns)
 
 
-HISTORY_COLUMNS = ("run_id", "enrolid", "pscore", "scored_at")
+#: The run comes last: the table is partitioned by it, and rows are appended by position.
+HISTORY_COLUMNS = ("enrolid", "pscore", "scored_at", "run_id")
+
+
+def new_score_history(spark: SparkSession) -> str:
+    """The name of an empty history table and, with ``_finished`` behind it, of its record of runs."""
+    name = f"{_study_namespace(spark)}.score_history_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} (enrolid BIGINT, pscore DOUBLE, scored_at TIMESTAMP_NTZ, run_id BIGINT) "
+              "USING parquet PARTITIONED BY (run_id)")
+    spark.sql(f"CREATE TABLE {name}_finished (run_id BIGINT) USING parquet")
+    return name
 
 
 def score_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,22 +79,20 @@ def score_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     The append is run twice, as a restart would; the second pass adds nothing.
     """
     scores = tables.score_runs(spark, data_dir).select(*HISTORY_COLUMNS)
-    ns = _study_namespace(spark)
-    name = f"{ns}.score_history_{new_work_dir(spark, 'h').rsplit('-', 1)[-1]}"
-    spark.sql(f"CREATE TABLE {name} (run_id BIGINT, enrolid BIGINT, pscore DOUBLE, "
-              f"scored_at TIMESTAMP_NTZ) USING parquet")
-    run_ids = [r[0] for r in scores.select("run_id").distinct().orderBy("run_id").collect()]
+    name = new_score_history(spark)
     for _ in range(2):
-        present = {r[0] for r in spark.table(name).select("run_id").distinct().collect()}
-        for run_id in run_ids:
-            if run_id in present:
-                continue
-            catalog.append_by_position(scores.where(F.col("run_id") == run_id), name)
-    return spark.table(name)
+        catalog.append_runs(scores, name, "run_id")
+    return spark.table(name).select("run_id", "enrolid", "pscore", "scored_at")
+
 
+def census_file_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of a headerless census file or folder; what doesn't parse goes to a quarantine folder.
 
-def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_ops.current_cohort(tables.cohort_extract(spark, data_dir))
+    Records end at a line feed, a carriage return or both.
+    """
+    parsed = census.parse_lines(census.read_lines(spark, path))
+    census.rejected_lines(parsed).write.parquet(new_work_dir(spark, "census-quarantine"))
+    return census.accepted_rows(parsed).drop("line_no", "education_num")
 
 
 # Reference SQL (DuckDB) stating what some of these jobs return.
