@@ -3,8 +3,9 @@
 Notation: ``n0 = n(n-1)/2``; ``n1``, ``n2``, ``n3`` count pairs tied in x, in y
 and in both; ``D`` counts discordant pairs.  Then ``C = n0 - n1 - n2 + n3 - D``.
 
-Duplicate points are first collapsed to weights.  x and y are cut into value
-buckets at approximate quantiles, and ``D`` is the sum of three parts:
+Duplicate points are first collapsed to weights.  Where a group has too many
+points for one task, x and y are cut into value buckets at approximate quantiles,
+and ``D`` is the sum of three parts:
 
 1. pairs in different x buckets and different y buckets, counted on the small
    grid of bucket cells;
@@ -12,15 +13,16 @@ buckets at approximate quantiles, and ``D`` is the sum of three parts:
 3. pairs in the same y bucket but different x buckets, counted inside each
    y bucket with the x bucket standing in for x.
 
-Each part is a weighted inversion count (Knight's sort-based method) run per
-bucket with NumPy, so no task ever holds more than one bucket of points, and
-the grid is bounded by the bucket count, not by the data.
+Each part is a weighted inversion count (Knight's sort-based method) with NumPy.
+Buckets that are still too large are cut in the same way, so no task holds more
+than a fixed number of points, and the grid is bounded by the bucket count.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ from cohortmatch.session import stored
 
 #: Value buckets per axis and group.
 TAU_BUCKETS = 128
+#: Distinct points that one task counts at a time.
+TASK_POINTS = 200_000
 
 
 def weighted_inversions(a: np.ndarray, b: np.ndarray, w: np.ndarray) -> int:
@@ -99,34 +103,48 @@ def _group_schema(df: DataFrame, cols: Sequence[str]) -> list[T.StructField]:
     return [df.schema[c] for c in cols]
 
 
-def discordant_pairs(points: DataFrame, group_cols: Sequence[str], buckets: int = TAU_BUCKETS
-                     ) -> DataFrame:
-    """Exact discordant pair count per group from weighted points (x, y, w)."""
+def discordant_pairs(points: DataFrame, group_cols: Sequence[str], buckets: int = TAU_BUCKETS,
+                     task_points: int = TASK_POINTS) -> DataFrame:
+    """Exact discordant pair count per group from weighted points (x, y, w).
+
+    Groups of up to ``task_points`` points are counted whole; larger ones are cut
+    into buckets, and buckets that are still larger are cut again.
+    """
     group_cols = list(group_cols)
-    fr = [i / buckets for i in range(1, buckets)]
-    cuts = points.groupBy(*group_cols).agg(
-        F.percentile_approx("x", fr, 10_000).alias("_cx"),
-        F.percentile_approx("y", fr, 10_000).alias("_cy"))
-    p = points.join(stored(cuts), group_cols, "inner").select(
-        *group_cols, "x", "y", "w",
-        count_below("_cx", F.col("x"), buckets).alias("bx"),
-        count_below("_cy", F.col("y"), buckets).alias("by"))
-    gfields = _group_schema(points, group_cols)
-    out_schema = T.StructType(gfields + [T.StructField("d", T.LongType())])
-
-    same_x = map_sorted_groups(p.select(*group_cols, "bx", "x", "y", "w"), [*group_cols, "bx"],
-                               _inversions_by_group(group_cols, "x", "y"), out_schema)
-    same_y = map_sorted_groups(p.select(*group_cols, "by", "bx", "y", "w"), [*group_cols, "by"],
-                               _inversions_by_group(group_cols, "bx", "y"), out_schema)
-    cells = p.groupBy(*group_cols, "bx", "by").agg(F.sum("w").alias("w"))
-    grid = map_sorted_groups(cells, group_cols, _inversions_by_group(group_cols, "bx", "by"),
-                             out_schema)
-    parts = same_x.unionByName(same_y).unionByName(grid)
-    return parts.groupBy(*group_cols).agg(F.sum("d").cast("bigint").alias("discordant"))
+    # pairs that agree in x or y are not discordant
+    sizes = stored(points.groupBy(*group_cols).agg(
+        F.count("w").alias("size"), F.min("x").alias("low"), F.percentile_approx("x", _shares(buckets), 10_000).alias("cx"),
+        F.min("y").alias("left"), F.percentile_approx("y", _shares(buckets), 10_000).alias("cy"),
+        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("y") < F.max("y")).alias("y_varies"))
+        .where("x_varies and y_varies"), "tau-groups")
+    out_schema = T.StructType([*_group_schema(points, group_cols), T.StructField("d", T.LongType())])
+    small = sizes.where(F.col("size") <= task_points).select(group_cols)
+    parts = [map_sorted_groups(points.join(small, group_cols, "left_semi"), group_cols,
+                               _inversions_by_group(group_cols, "x", "y"), out_schema)]
+    large = sizes.where(F.col("size") > task_points)
+    if not large.isEmpty():
+        bx, by = f"bx{len(group_cols)}", f"by{len(group_cols)}"
+        # the least value is a cut of its own, so that every group falls apart
+        cuts = large.select(*group_cols, F.array_insert("cx", 1, F.col("low")).alias("cx"),
+                            F.array_insert("cy", 1, F.col("left")).alias("cy"))
+        p = stored(points.join(cuts, group_cols).select(
+            *group_cols, "x", "y", "w", count_below("cx", F.col("x"), buckets + 1).alias(bx),
+            count_below("cy", F.col("y"), buckets + 1).alias(by)), "tau-buckets")
+        across = p.groupBy(*group_cols, by, F.col(bx).alias("x"), "y").agg(F.sum("w").alias("w"))
+        cells = p.groupBy(*group_cols, F.col(bx).alias("x"), F.col(by).alias("y")).agg(F.sum("w").alias("w"))
+        parts += [discordant_pairs(p.drop(by), [*group_cols, bx], buckets, task_points),
+                  discordant_pairs(stored(across, "tau-rows"), [*group_cols, by], buckets, task_points),
+                  map_sorted_groups(cells, group_cols, _inversions_by_group(group_cols, "x", "y"), out_schema)]
+    found = reduce(DataFrame.unionByName, [part.select(*group_cols, F.col(part.columns[-1]).alias("d")) for part in parts])
+    return found.groupBy(*group_cols).agg(F.sum("d").cast("bigint").alias("discordant"))
+
+
+def _shares(buckets: int) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
 
 
 def kendall_tau(rows: DataFrame, group_cols: Sequence[str], x: str, y: str,
-                buckets: int = TAU_BUCKETS) -> DataFrame:
+                buckets: int = TAU_BUCKETS, task_points: int = TASK_POINTS) -> DataFrame:
     """Tau-b and its two-sided large-sample p-value per group, with exact counts.
 
     Rows with a null in x or y are left out.  Returns n, concordant,
@@ -135,14 +153,14 @@ def kendall_tau(rows: DataFrame, group_cols: Sequence[str], x: str, y: str,
     """
     group_cols = list(group_cols)
     rows = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    points = (rows.groupBy(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))
-              .agg(F.count(F.lit(1)).alias("w")))
+    points = stored(rows.groupBy(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))
+                    .agg(F.count(F.lit(1)).alias("w")), "points")
     base = points.groupBy(*group_cols).agg(
         F.sum("w").cast("bigint").alias("n"),
         F.sum(F.expr("w * (w - 1) div 2")).cast("bigint").alias("n3"))
     tx = _tie_sums(points, group_cols, "x", "tx")
     ty = _tie_sums(points, group_cols, "y", "ty")
-    disc = discordant_pairs(points, group_cols, buckets)
+    disc = discordant_pairs(points, group_cols, buckets, task_points)
     s = (base.join(tx, group_cols).join(ty, group_cols).join(disc, group_cols, "left")
          .withColumn("discordant", F.coalesce("discordant", F.lit(0).cast("bigint"))))
     s = s.withColumn("_n0", F.expr("n * (n - 1) div 2"))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmatch.operators import evaluate as ev
 from cohortmatch.operators import kendall as kd
@@ -83,6 +84,16 @@ def test_kendall_matches_brute_force_with_heavy_ties(spark):
         assert abs(got[g].tau_b - (c - d) / math.sqrt((n0 - n1) * (n0 - n2))) < 1e-12
 
 
+def test_kendall_cuts_large_buckets_again(spark):
+    """Most points share their greatest x, so one round of cutting isn't enough."""
+    rng = random.Random(8)
+    x = [9.0 if rng.random() < 0.6 else rng.randint(0, 8) / 1.0 for _ in range(300)]
+    y = [rng.random() for _ in x]
+    df = spark.createDataFrame(list(zip(x, y)), "x double, y double").withColumn("g", F.lit(1))
+    got = kd.kendall_tau(df, ["g"], "x", "y", buckets=4, task_points=50).first()
+    assert (got.concordant, got.discordant) == brute_tau(x, y)[:2]
+
+
 def test_kendall_constant_is_null(spark):
     df = spark.createDataFrame([("a", 1, 1.0, float(i)) for i in range(5)],
                                "study string, yr int, x double, y double")

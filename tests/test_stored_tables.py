@@ -45,7 +45,7 @@ def test_history_replaces_a_half_written_run(spark):
     catalog.append_by_position(scores.where("run_id = 8").withColumn("enrolid", F.lit(99).cast("bigint")), name)
     for _ in range(2):
         catalog.append_runs(scores, name, "run_id")
-        assert rows(spark.table(name)) == rows(scores)
+        assert repr(rows(spark.table(name))) == repr(rows(scores))  # NaN stays NaN
 
 
 def test_namespace_tables(spark):
