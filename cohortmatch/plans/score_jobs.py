@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortmatch.functions import columns as C
 from cohortmatch.operators import evaluate as ev
 from cohortmatch.operators import kendall as kd
 from cohortmatch.operators import ranks

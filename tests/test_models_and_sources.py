@@ -2,10 +2,8 @@
 
 import datetime as dt
 import math
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortmatch.functions import columns as C
 from cohortmatch.operators import models as MD
