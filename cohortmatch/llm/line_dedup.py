@@ -3,52 +3,51 @@
 Lines are compared in normal form (lower case, runs of anything but letters and
 digits as one blank).  Each line has up to sixteen keys: the smallest hashes among
 the stretches of twelve characters that start its words, with all digits as 0.  Lines
-with small edits keep most stretches, so they share a key.  Pairs of about equal
-length that meet under a key are verified by edit distance, digits included, and of
-every connected group only the first occurrence stays.
+with small edits keep most stretches, so they share a key, at about the same place.
+Pairs that meet like this are verified by edit distance, digits included, and of every
+connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmatch.llm.components import connected
+from cohortmatch.llm.lines import describe_lines, fewest_edits
 from cohortmatch.llm.staging import id_and_text, stage
 
-#: Most keys of a line.
-KEYS = 16
-#: The twelve characters from the start of each word.
-STRETCH = r"(?:^| )(?=(.{12}))"
-
 
-def normal_form(line: Column) -> Column:
-    # single blanks between words stay as they are, so that they needn't be replaced one by one
-    plain = F.regexp_replace(F.lower(line), r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*", " ")
-    # dashes and brackets have no letters or digits, and are equal only as they stand
-    forms = F.array(F.trim(plain), F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
-    return F.get(F.filter(forms, lambda form: form != ""), F.lit(0))
+@F.pandas_udf("long")
+def least_edits(x: pd.Series, y: pd.Series) -> pd.Series:
+    return pd.Series(fewest_edits(x, y))
 
 
-def line_keys(line: Column) -> Column:
-    """The smallest hashes of a line's stretches, which alike lines have in common."""
-    found = F.array_distinct(F.regexp_extract_all(F.regexp_replace(line, r"\p{N}", "0"), F.lit(STRETCH), F.lit(1)))
-    return F.slice(F.sort_array(F.transform(found, lambda part: F.xxhash64(part))), 1, KEYS)
+def may_be_near(one: str, other: str, edit_share: float) -> Column:
+    """False only if lines that share a stretch have too many edits before and after it."""
+    size, spot = f"{one}_size - {other}_size", f"{one}_spot - {other}_spot"
+    edits = F.expr(f"abs({spot}) + abs(({size}) - ({spot}))")
+    return edits <= F.floor(F.greatest(f"{one}_size", f"{other}_size") * edit_share)
 
 
-def may_be_near(x: Column, y: Column, limit: Column) -> Column:
-    """False only if more than ``limit`` edits lead from ``x`` to ``y``.
-
-    An edit changes at most six of the stretches of six characters.  Counting those
-    that are missing takes far less time than the edit distance of long lines.
-    """
-    one, other = (F.regexp_extract_all(line, F.lit("(?=(.{6}))"), F.lit(1)) for line in (x, y))
-    return F.size(F.array_except(one, other)) <= 6 * limit
-
-
-def size_class(size: Column) -> Column:
-    """Classes of length, each half as long again as the one before."""
-    return F.floor(F.log(size) / F.log(F.lit(1.5)))
+def near_pairs(pairs: DataFrame, told: DataFrame, edit_share: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of line ids whose edits are within the share of the longer line."""
+    pairs = stage(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stage(told.where("line is not null").select("id", "line").join(wanted, "id", "left_semi")
+                  .dropDuplicates(["id"]), "line-texts", "zstd")
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
+    limit = F.floor(F.greatest(F.char_length("x"), F.char_length("y")) * edit_share).cast("int")
+    # a distance beyond the limit is -1; most pairs differ in so few places that a small
+    # limit finds them at less cost
+    near = F.expr("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, least(limit, 80)) >= 0 "
+                  "or (limit > 80 and levenshtein(x, y, limit) >= 0)")
+    return (both.withColumn("limit", limit).withColumn("least", least_edits("x", "y"))
+            .where(F.when(F.col("least") <= F.col("limit"), near).otherwise(False)).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.1) -> DataFrame:
@@ -58,68 +57,37 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.
     then place.  Blank lines never count as repeated; lines of fewer than
     ``fuzzy_words`` words only if their normal forms are equal.
     """
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .select("doc_id", "place", normal_form(F.col("line")).alias("line")))
-    n_words = F.size(F.split("line", " "))
-    told = stage(lines.select(
-        "doc_id", "place", F.xxhash64("line").alias("id"), F.char_length("line").alias("size"),
-        F.when(n_words >= fuzzy_words, line_keys(F.col("line"))).alias("keys")), "lines")
-    told = told.where("size > 0")
-
-    def near(one: str, other: str) -> Column:
-        longer = F.greatest(one, other)
-        return F.abs(F.col(one) - F.col(other)) <= F.floor(longer * edit_share)
-
-    # lines that meet under a key, with the smallest of them; a line also stands in the
-    # classes of the longest lines that it can be compared with
-    classes = F.sequence(size_class(F.col("size")), size_class((F.col("size") + 1) / (1 - edit_share)))
-    keyed = (told.where("keys is not null").select("id", "size", "keys").dropDuplicates(["id"])
-             .select("id", "size", "keys", F.explode(classes).alias("class"))
-             .select("id", "size", "class", F.explode("keys").alias("key"))
-             .select("id", "size", F.xxhash64("key", "class").alias("key")))
-    firsts = stage(keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                            F.min_by("size", "id").alias("first_size"))
-                   .where("first < last").drop("last"), "line-keys")
-    met = stage(keyed.join(firsts, "key"), "lines-met")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stage(pairs.distinct(), "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        # one occurrence of each line is enough to read its text
-        at = told.join(wanted, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("at"))
-        at = stage(at.groupBy(F.col("at.doc_id").alias("_id")).agg(
-            F.collect_list(F.struct("id", "at.place")).alias("found")), "line-places")
-        texts = stage(docs.join(at, F.col("doc_id").eqNullSafe(F.col("_id")))
-                      .select(F.split("text", "\n").alias("lines"), F.explode("found").alias("f"))
-                      .select("f.id", normal_form(F.get("lines", F.col("f.place"))).alias("line"))
-                      .where(F.xxhash64("line") == F.col("id")), "line-texts", "zstd").dropDuplicates(["id"])
-        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
-        longer = F.greatest(F.char_length("x"), F.char_length("y"))
-        limit = F.floor(longer * edit_share).cast("int")
-        # few bytes but much work, so over all tasks; a distance beyond the limit is -1, and
-        # most pairs differ in so few places that a small limit finds them at less cost
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (both.repartition(tasks).withColumn("limit", limit).where("abs(length(x) - length(y)) <= limit")
-                .where((F.col("limit") < 100) | may_be_near(F.col("x"), F.col("y"), F.col("limit")))
-                .where("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, least(limit, 80)) >= 0 "
-                       "or (limit > 80 and levenshtein(x, y, limit) >= 0)").select("a", "b"))
-
-    with_first = met.where("id <> first").where(near("size", "first_size"))
-    links = stage(verified(with_first.select(F.col("id").alias("a"), F.col("first").alias("b"))), "line-links")
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+    told = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        partial(describe_lines, fuzzy_words=fuzzy_words),
+        f"doc_id {key_type}, place int, id long, size int, line string, keys array<long>, spots array<int>"),
+        "lines", "zstd")
+
+    # lines that meet under a key; most keys stand in one line only
+    counts = told.select(F.explode("keys").alias("key")).groupBy("key").count()
+    shared = stage(counts.where("count > 1").select("key"), "line-keys")
+    keyed = (told.select("id", "size", F.explode(F.arrays_zip("keys", "spots")).alias("k"))
+             .select(F.col("k.keys").alias("key"), "id", "size", F.col("k.spots").alias("spot")))
+    met = stage(keyed.join(shared, "key", "left_semi").distinct(), "lines-met")
+
+    # first with the smallest line of each key, then those that are still apart
+    firsts = met.groupBy("key").agg(F.min("id").alias("b"), F.min_by("size", "id").alias("b_size"),
+                                    F.min_by("spot", "id").alias("b_spot"))
+    one = met.select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("spot").alias("a_spot"))
+    with_first = one.join(firsts, "key").where("a <> b").where(may_be_near("a", "b", edit_share))
+    links = stage(near_pairs(with_first.select("a", "b"), told, edit_share), "line-links")
     labels = connected(links)
-    named = (met.join(labels, met["id"] == labels["node"], "left")
-             .select("key", "id", "size", F.coalesce("label", "id").alias("label")))
-    apart = (named.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    named = (one.join(labels, one["a"] == labels["node"], "left")
+             .select("key", "a", "a_size", "a_spot", F.coalesce("label", "a").alias("a_label")))
+    apart = (named.groupBy("key").agg(F.min("a_label").alias("least"), F.max("a_label").alias("most"))
              .where("least < most").select("key"))
-    left = stage(named.join(apart, "key"), "lines-apart")
-    one, two = (left.select("key", F.col("id").alias(i), F.col("label").alias(f"l{i}"), F.col("size").alias(f"s{i}"))
-                for i in "ab")
-    across = one.join(two, (one["key"] == two["key"]) & (F.col("la") < F.col("lb"))
-                      & near("sa", "sb")).select("a", "b")
-    labels = connected(verified(across).union(labels))
-
-    grouped = (told.join(labels, told["id"] == labels["node"], "left")
+    left = stage(named.join(apart, "key", "left_semi"), "lines-apart")
+    other = left.select("key", *(F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_spot", "_label")))
+    across = (left.join(other, "key").where("a_label < b_label").where(may_be_near("a", "b", edit_share))
+              .select("a", "b").join(with_first.select("a", "b"), ["a", "b"], "left_anti"))
+    labels = connected(near_pairs(across, told, edit_share).union(labels))
+
+    grouped = (told.select("doc_id", "place", "id").join(labels, told["id"] == labels["node"], "left")
                .select("doc_id", "place", F.coalesce("label", "id").alias("label")))
     first = grouped.groupBy("label").agg(F.min(F.struct("doc_id", "place")).alias("kept"),
                                          F.count(F.lit(1)).alias("n")).where("n > 1")
