@@ -15,15 +15,26 @@ from functools import partial
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cohortmatch.llm.components import connected
-from cohortmatch.llm.lines import describe_lines, fewest_edits
+from cohortmatch.llm.lines import describe_lines, enough_edits, fewest_edits
 from cohortmatch.llm.staging import id_and_text, stage
 
 
-@F.pandas_udf("long")
-def least_edits(x: pd.Series, y: pd.Series) -> pd.Series:
-    return pd.Series(fewest_edits(x, y))
+@F.pandas_udf(BooleanType())
+def surely_near(x: pd.Series, y: pd.Series, limit: pd.Series) -> pd.Series:
+    """Whether ``limit`` edits are enough; null where only the edit distance can tell."""
+    near = pd.Series([None] * len(x), dtype=object)
+    for at in range(0, len(x), 1000):
+        part = slice(at, at + 1000)
+        least = fewest_edits(list(x[part]), list(y[part]))
+        for i, (one, other, most, few) in enumerate(zip(x[part], y[part], limit[part], least), at):
+            if few > most:
+                near[i] = False
+            elif enough_edits(one, other, most) <= most:
+                near[i] = True
+    return near
 
 
 def may_be_near(one: str, other: str, edit_share: float) -> Column:
@@ -34,20 +45,15 @@ def may_be_near(one: str, other: str, edit_share: float) -> Column:
 
 
 def near_pairs(pairs: DataFrame, told: DataFrame, edit_share: float) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of line ids whose edits are within the share of the longer line."""
-    pairs = stage(pairs.distinct(), "line-pairs")
+    """Those of the stored ``pairs`` (a, b) of line ids whose edits are within the share of the longer line."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stage(told.where("line is not null").select("id", "line").join(wanted, "id", "left_semi")
                   .dropDuplicates(["id"]), "line-texts", "zstd")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
     limit = F.floor(F.greatest(F.char_length("x"), F.char_length("y")) * edit_share).cast("int")
-    # a distance beyond the limit is -1; most pairs differ in so few places that a small
-    # limit finds them at less cost
-    near = F.expr("levenshtein(x, y, least(limit, 8)) >= 0 or levenshtein(x, y, least(limit, 80)) >= 0 "
-                  "or (limit > 80 and levenshtein(x, y, limit) >= 0)")
-    return (both.withColumn("limit", limit).withColumn("least", least_edits("x", "y"))
-            .where(F.when(F.col("least") <= F.col("limit"), near).otherwise(False)).select("a", "b"))
+    return (both.withColumn("limit", limit).withColumn("near", surely_near("x", "y", "limit"))
+            .where(F.coalesce("near", F.expr("levenshtein(x, y, limit) >= 0"))).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.1) -> DataFrame:
@@ -63,9 +69,10 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.
         f"doc_id {key_type}, place int, id long, size int, line string, keys array<long>, spots array<int>"),
         "lines", "zstd")
 
-    # lines that meet under a key; most keys stand in one line only
-    counts = told.select(F.explode("keys").alias("key")).groupBy("key").count()
-    shared = stage(counts.where("count > 1").select("key"), "line-keys")
+    # lines that meet under a key; most keys stand in one line only, or in copies of one
+    owners = (told.select("id", F.explode("keys").alias("key"))
+              .groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    shared = stage(owners.where("first < last").select("key"), "line-keys")
     keyed = (told.select("id", "size", F.explode(F.arrays_zip("keys", "spots")).alias("k"))
              .select(F.col("k.keys").alias("key"), "id", "size", F.col("k.spots").alias("spot")))
     met = stage(keyed.join(shared, "key", "left_semi").distinct(), "lines-met")
@@ -74,8 +81,9 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.
     firsts = met.groupBy("key").agg(F.min("id").alias("b"), F.min_by("size", "id").alias("b_size"),
                                     F.min_by("spot", "id").alias("b_spot"))
     one = met.select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("spot").alias("a_spot"))
-    with_first = one.join(firsts, "key").where("a <> b").where(may_be_near("a", "b", edit_share))
-    links = stage(near_pairs(with_first.select("a", "b"), told, edit_share), "line-links")
+    with_first = stage(one.join(firsts, "key").where("a <> b").where(may_be_near("a", "b", edit_share))
+                       .select("a", "b").distinct(), "line-pairs")
+    links = stage(near_pairs(with_first, told, edit_share), "line-links")
     labels = connected(links)
     named = (one.join(labels, one["a"] == labels["node"], "left")
              .select("key", "a", "a_size", "a_spot", F.coalesce("label", "a").alias("a_label")))
@@ -83,8 +91,9 @@ def repeated_lines(docs: DataFrame, fuzzy_words: int = 8, edit_share: float = 0.
              .where("least < most").select("key"))
     left = stage(named.join(apart, "key", "left_semi"), "lines-apart")
     other = left.select("key", *(F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_spot", "_label")))
-    across = (left.join(other, "key").where("a_label < b_label").where(may_be_near("a", "b", edit_share))
-              .select("a", "b").join(with_first.select("a", "b"), ["a", "b"], "left_anti"))
+    across = stage(left.join(other, "key").where("a_label < b_label").where(may_be_near("a", "b", edit_share))
+                   .select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
+                   .join(with_first, ["a", "b"], "left_anti"), "line-pairs")
     labels = connected(near_pairs(across, told, edit_share).union(labels))
 
     grouped = (told.select("doc_id", "place", "id").join(labels, told["id"] == labels["node"], "left")
@@ -99,15 +108,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         **limits: float) -> DataFrame:
     """``docs`` with all columns, their texts without repeated lines, and ``lines_removed``.
 
-    A text keeps its other lines in order.  Null and empty texts stay as they are.
-    Rows with equal keys lose the lines that repeat in any of them.
+    A text keeps its other lines in order.  Null and empty texts stay as they are, and an
+    empty table stays empty.  Rows with equal keys lose the lines that repeat in any of
+    them.  A column ``lines_removed`` that is already there is replaced.
     """
+    docs = docs.drop("lines_removed")
     gone = (repeated_lines(id_and_text(docs, id_col, text_col), **limits)
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("_gone")))
-    gone = stage(gone, "lines-gone")
-    rest = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains(F.col("_gone"), at))
-    return (docs.drop("lines_removed").join(gone, docs[id_col] == gone["_id"], "left")
-            .withColumn("lines_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col))
+            .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    # names that no column of the documents has
+    key, places = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("key", "places"))
+    gone = stage(gone.toDF(key, places), "lines-gone")
+    rest = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains(F.col(places), at))
+    return (docs.join(gone, F.col(id_col) == F.col(key), "left")
+            .withColumn("lines_removed", F.when(F.col(places).isNull(), 0).otherwise(F.size(places)))
+            .withColumn(text_col, F.when(F.col(places).isNull(), F.col(text_col))
                         .otherwise(F.array_join(rest, "\n")))
-            .drop("_id", "_gone"))
+            .drop(key, places))

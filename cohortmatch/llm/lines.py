@@ -42,23 +42,27 @@ def normal_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
 def stretch_keys(lines: list[str], fuzzy_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(keys, places in the line, keys per line): the smallest hashes of each line's stretches.
 
-    Stretches of twelve characters start at words; all digits count as 0.  Lines of
-    fewer than ``fuzzy_words`` words have no keys.
+    Stretches of twelve characters start at words; all digits count as 0.  Those with
+    few blanks come first: long words are rarer, so fewer unlike lines share them.
+    Lines of fewer than ``fuzzy_words`` words have no keys.
     """
     codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
     codes[(codes >= 48) & (codes <= 57)] = 48
     ends = np.flatnonzero(codes == 10)
     begins = np.concatenate([[0], ends[:-1] + 1])
-    starts = np.union1d(begins, np.flatnonzero(codes == 32) + 1)
+    starts = np.concatenate([[0], np.flatnonzero((codes == 32) | (codes == 10))[:-1] + 1])
     line = np.searchsorted(ends, starts)
     enough = np.bincount(line, minlength=len(lines)) >= fuzzy_words
     use = enough[line] & (starts + STRETCH <= ends[line])
     starts, line = starts[use], line[use]
-    hashes = np.zeros(len(starts), np.uint64)
+    hashes, blanks = np.zeros((2, len(starts)), np.uint64)
     for i in range(STRETCH):
-        hashes = hashes * np.uint64(BASE) + codes[starts + i]
-    hashes = mix(hashes)
-    order = np.lexsort((hashes, line))
+        code = codes[starts + i]
+        hashes = hashes * np.uint64(BASE) + code
+        blanks += code == 32
+    hashes = (mix(hashes) >> np.uint64(3)) | (blanks << np.uint64(61))
+    # a chunk has fewer than 2 ** 20 lines, which leaves 44 bits to order hashes by
+    order = np.argsort((line.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
     hashes, line, starts = hashes[order], line[order], starts[order]
     new = np.ones(len(line), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -99,22 +103,54 @@ def _described(doc_ids: pa.Array, found: list[tuple[int, int, str]], fuzzy_words
     })
 
 
-def fewest_edits(one: pa.Array, other: pa.Array) -> np.ndarray:
-    """A number of edits below which no line of ``one`` becomes the one beside it in ``other``.
+def fewest_edits(one: list[str], other: list[str]) -> np.ndarray:
+    """Numbers of edits below which no line of ``one`` becomes the one beside it in ``other``.
 
     An edit takes away at most two pairs of neighbouring characters and adds two, so it
     changes the counts of pairs by four at most.
     """
     bins = 512
-    least = np.zeros(len(one), np.int64)
-    for at in range(0, len(one), 1000):
-        counts = []
-        for lines in (one[at:at + 1000], other[at:at + 1000]):
-            codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), np.uint32)
-            row = np.cumsum(codes == 10) - (codes == 10)
-            within = (codes[:-1] != 10) & (codes[1:] != 10)
-            pairs = (codes[:-1] * np.uint32(37) + codes[1:]) % bins
-            counts.append(np.bincount((row[:-1] * bins + pairs)[within], minlength=len(lines) * bins))
-        gaps = np.abs(counts[0] - counts[1]).reshape(-1, bins).sum(axis=1)
-        least[at:at + 1000] = -(-gaps // 4)
-    return least
+    counts = []
+    for lines in (one, other):
+        codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), np.uint32)
+        row = np.cumsum(codes == 10) - (codes == 10)
+        within = (codes[:-1] != 10) & (codes[1:] != 10)
+        pairs = (codes[:-1] * np.uint32(37) + codes[1:]) % bins
+        counts.append(np.bincount((row[:-1] * bins + pairs)[within], minlength=len(lines) * bins))
+    return -(-np.abs(counts[0] - counts[1]).reshape(-1, bins).sum(axis=1) // 4)
+
+
+def common_start(x: str, y: str, i: int, j: int) -> int:
+    """How many characters from ``x[i]`` and ``y[j]`` on are equal."""
+    n, step = 0, 16
+    while x[i + n:i + n + step] == y[j + n:j + n + step] and i + n + step <= len(x) and j + n + step <= len(y):
+        n += step
+        step *= 2
+    while step:
+        if i + n + step <= len(x) and j + n + step <= len(y) and x[i + n:i + n + step] == y[j + n:j + n + step]:
+            n += step
+        step //= 2
+    return n
+
+
+def enough_edits(x: str, y: str, limit: int, anchor: int = 10, reach: int = 60) -> int:
+    """A number of edits that surely turns ``x`` into ``y``, or one above ``limit`` if none is found.
+
+    Equal parts are skipped; after each difference the lines go on where their next
+    ``anchor`` characters agree again.
+    """
+    i = j = edits = 0
+    while edits <= limit:
+        same = common_start(x, y, i, j)
+        i, j = i + same, j + same
+        if min(len(x) - i, len(y) - j) <= anchor:
+            return edits + max(len(x) - i, len(y) - j)
+        for skipped in range(reach):
+            at = y.find(x[i + skipped:i + skipped + anchor], j, j + skipped + reach)
+            if at >= 0:
+                break
+        else:
+            return limit + 1
+        edits += max(skipped, at - j)
+        i, j = i + skipped, at
+    return edits

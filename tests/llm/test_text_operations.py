@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortmatch.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_classifier,
+from cohortmatch.llm import (decontaminate, jaccard_join, line_dedup, lines, packing, quality_classifier,
                              quality_rules, repeats, secret_scan, sharding, token_files)
 from cohortmatch.llm.huffman import HuffmanCode, code_lengths
 from cohortmatch.llm.tokens import TextEncoder
@@ -210,6 +210,29 @@ def test_lines_with_a_changed_word_meet(spark):
     assert len(want) > 100 and got == want
 
 
+def test_line_dedup_takes_any_columns_and_no_rows(spark):
+    docs = spark.createDataFrame([(1, "One line\none line", 5, 6, 7)],
+                                 "doc_id bigint, text string, _gone int, places int, lines_removed int")
+    assert [tuple(r) for r in line_dedup.drop_repeated_lines(docs).collect()] == [(1, "One line", 5, 6, 1)]
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_edit_bounds_hold(spark):
+    draw = random.Random(3)
+    pairs = []
+    for _ in range(400):
+        x = "".join(draw.choice("abcdé ") for _ in range(draw.randint(0, 80)))
+        y = list(x)
+        for _ in range(draw.randint(0, 8)):
+            at = draw.randint(0, len(y))
+            y[at:at + draw.randint(0, 1)] = draw.choice(["", "a", "zz"])
+        pairs.append((x, "".join(y)))
+    rows = spark.createDataFrame(pairs, "x string, y string").selectExpr("x", "y", "levenshtein(x, y) d").collect()
+    least = lines.fewest_edits([r["x"] for r in rows], [r["y"] for r in rows])
+    for r, few in zip(rows, least):
+        assert few <= r["d"] <= lines.enough_edits(r["x"], r["y"], 1000)
+
+
 def test_shards_grow_without_moves(spark):
     keys = spark.range(4000).withColumn("text", F.lit("x"))
     both = keys.select(sharding.rendezvous_shard(F.col("id"), [1, 1, 2]).alias("a"),
