@@ -6,9 +6,9 @@ the same checkpoint neither loses nor doubles rows:
 
 * ``upsert_stream``: each batch is merged into a keyed current-state table;
   the merge keeps the latest version per key, so replays are harmless.
-* ``arm_count_deltas``: a state store remembers each subject's current day
-  and arm; a restated row emits -1 for the old (day, arm) and +1 for the new
-  one.  Deltas are written per batch id (a replay overwrites the same folder)
+* ``arm_count_deltas``: a keyed table remembers each subject's current day
+  and arm; a restated row counts -1 for the old (day, arm) and +1 for the new
+  one.  Deltas are written once per batch id, before the table takes the batch,
   and the counts are their sum.
 * ``dedupe_stream``: streaming de-duplication on (run_id, enrolid) into an
   append-only file sink with exactly-once commits.
@@ -18,13 +18,9 @@ the same checkpoint neither loses nor doubles rows:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortmatch.functions import columns as C
 from cohortmatch.operators import cohort as cohort_ops
@@ -62,31 +58,35 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("study", T.StringType()), T.StructField("yr", T.IntegerType()),
     T.StructField("index_day", T.DateType()), T.StructField("arm", T.StringType()),
     T.StructField("delta", T.LongType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("extracted_at", T.TimestampNTZType()),
-    T.StructField("index_day", T.DateType()), T.StructField("arm", T.StringType())])
-
-
-def _arm_transitions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    latest = pdf.sort_values("extracted_at").iloc[-1]
-    study, yr, _ = key
-    rows = []
-    if state.exists:
-        old_at, old_day, old_arm = state.get
-        if pd.Timestamp(old_at) >= pd.Timestamp(latest["extracted_at"]):
-            return
-        rows.append((study, yr, old_day, old_arm, -1))
-    new_day = latest["index_day"]
-    new_day = None if pd.isna(new_day) else new_day
-    rows.append((study, yr, new_day, latest["arm"], 1))
-    state.update((latest["extracted_at"].to_pydatetime(), new_day, latest["arm"]))
-    yield pd.DataFrame(rows, columns=["study", "yr", "index_day", "arm", "delta"])
+
+
+def arm_deltas(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+    """What ``batch`` changes in the counts of each day and arm, given the subjects known ``before``.
+
+    A subject whose row is newer than the known one leaves its old day and arm and
+    enters the new ones.  Both inputs have the subject's key, extracted_at, index_day and arm.
+    """
+    rows = batch.withColumn("known_at", F.lit(None).cast("timestamp_ntz"))
+    if before is not None:
+        rows = rows.unionByName(before.withColumn("known_at", F.col("extracted_at")))
+    moves = rows.groupBy(*cohort_ops.SUBJECT_KEY).agg(
+        F.max("extracted_at").alias("now_at"), F.max("known_at").alias("was_at"),
+        *[F.max_by(c, at).alias(f"{when}_{c}") for when, at in (("now", "extracted_at"), ("was", "known_at"))
+          for c in ("index_day", "arm")]).where("was_at is null or now_at > was_at")
+    step = F.explode(F.array(*[
+        F.struct(F.col(f"{when}_index_day").alias("index_day"), F.col(f"{when}_arm").alias("arm"),
+                 F.lit(n).cast("bigint").alias("delta")) for when, n in (("now", 1), ("was", -1))]))
+    return (moves.select("study", "yr", step.alias("step")).select("study", "yr", "step.*")
+            .where(F.col("arm").isNotNull()).groupBy("study", "yr", "index_day", "arm")
+            .agg(F.sum("delta").alias("delta")).where("delta <> 0"))
 
 
 def arm_count_deltas(spark: SparkSession, stream: DataFrame, delta_path: str,
                      checkpoint: str) -> DataFrame:
-    """Write per-batch count deltas of the current cohort; returns all deltas written."""
+    """Write per-batch count deltas of the current cohort; returns all deltas written.
+
+    The subjects' current days and arms are a keyed table beside the deltas.
+    """
     arm = C.arm_value("vax")
     tagged = stream.select(
         "study", "yr", "enrolid", "extracted_at",
@@ -94,16 +94,21 @@ def arm_count_deltas(spark: SparkSession, stream: DataFrame, delta_path: str,
         F.when(F.coalesce(arm == C.TREATED, F.lit(False)), F.lit("treated"))
         .when(F.coalesce(arm == C.CONTROL, F.lit(False)), F.lit("control"))
         .otherwise(F.lit("other")).alias("arm"))
-    deltas = tagged.groupBy("study", "yr", "enrolid").applyInPandasWithState(
-        _arm_transitions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    subjects = f"{delta_path.rstrip('/')}-subjects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{delta_path}/batch={batch_id}")
-
-    _run(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-    if not catalog.path_exists(spark, delta_path):
+        # deltas come before the merge, so a batch that has them may find its own rows in the table
+        if not catalog.path_exists(spark, f"{delta_path}/finished/batch={batch_id}"):
+            before = (catalog.read_upserted(spark, subjects)
+                      if catalog.path_exists(spark, f"{subjects}/versions") else None)
+            arm_deltas(batch, before).write.mode("overwrite").parquet(f"{delta_path}/rows/batch={batch_id}")
+            spark.range(1).write.mode("overwrite").parquet(f"{delta_path}/finished/batch={batch_id}")
+        catalog.upsert_latest(spark, batch, subjects, key=cohort_ops.SUBJECT_KEY, order_col="extracted_at")
+
+    _run(tagged.writeStream.foreachBatch(write), checkpoint)
+    if not catalog.path_exists(spark, f"{delta_path}/rows"):
         return spark.createDataFrame([], DELTA_SCHEMA)
-    return spark.read.schema(DELTA_SCHEMA).parquet(delta_path).select(*DELTA_SCHEMA.names)
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{delta_path}/rows").select(*DELTA_SCHEMA.names)
 
 
 def counts_from_deltas(deltas: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortmatch.functions import columns as C
 from cohortmatch.plans import common, matching_jobs, model_jobs, score_jobs, source_jobs
 from cohortmatch.sources import catalog, tables
+from cohortmatch.streaming import cohort_streams
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,37 @@ def test_keyed_merge_keeps_latest_rows_and_survives_a_stop(spark, tmp_path):
     assert rows(catalog.read_upserted(spark, table)) == [*want[:2], (3, 9, "again"), (4, 9, "new")]
 
 
+def test_arm_counts_move_restated_subjects_and_survive_a_stop(spark, tmp_path):
+    source, work = tmp_path / "arrivals", tmp_path / "work"
+    kinds = "study string, yr int, enrolid bigint, extracted_at timestamp_ntz, index_dt timestamp_ntz, vax string"
+
+    def arrive(*found):
+        frame = spark.createDataFrame([("ZK", 2021, *row) for row in found], "study string, yr int, enrolid bigint, at int, "
+                                      "day int, vax string")
+        moment = "timestamp_ntz'2021-01-01' + make_dt_interval({})"
+        frame.select("study", "yr", "enrolid", F.expr(moment.format("at")).alias("extracted_at"),
+                     F.expr(moment.format("day")).alias("index_dt"), "vax").coalesce(1).write.mode("append").parquet(str(source))
+
+    def counts():
+        deltas = cohort_streams.arm_count_deltas(spark, cohort_streams.read_stream(spark, str(source), kinds),
+                                                 str(work / "deltas"), str(work / "checkpoint"))
+        return [(r.index_day.day, r.n_treated, r.n_control, r.n_other)
+                for r in cohort_streams.counts_from_deltas(deltas).orderBy("index_day").collect()]
+
+    arrive((1, 5, 0, "Vaccinated"), (1, 5, 0, "Vaccinated"), (2, 5, 0, "Unvaccinated"), (3, 5, 1, None))
+    assert counts() == [(1, 1, 1, 0), (2, 0, 0, 1)]
+    arrive((1, 6, 2, "Vaccinated"), (2, 4, 2, "Vaccinated"), (3, 7, 1, "Unvaccinated"))
+    want = [(1, 0, 1, 0), (2, 0, 1, 0), (3, 1, 0, 0)]
+    assert counts() == want
+    # a stop after the second batch was merged but before the stream noted it
+    for name in ("1", ".1.crc"):
+        (work / "checkpoint" / "commits" / name).unlink()
+    assert counts() == want
+    plan = cohort_streams.arm_deltas(*[spark.read.schema(kinds).parquet(str(source)).selectExpr(
+        "study", "yr", "enrolid", "extracted_at", "date(index_dt) index_day", "vax arm")] * 2)
+    assert "Python" not in plan._jdf.queryExecution().toString()  # subjects never pass through Python
+
+
 def test_history_replaces_a_half_written_run(spark):
     name = source_jobs.new_score_history(spark)
     scores = spark.createDataFrame([(1, 0.5, None, 7), (1, 0.5, None, 7), (2, float("nan"), None, 7), (3, None, None, 8)],
