@@ -45,6 +45,11 @@ def test_streams_equal_batch(spark, folder):
     assert a == b
 
 
+def test_singleton_day_stream_equals_batch(spark, folder):
+    a = sorted(map(tuple, stream_jobs.singleton_day_stream(spark, folder).collect()), key=repr)
+    assert a == sorted(map(tuple, cohort_jobs.singleton_dates(spark, folder).collect()), key=repr)
+
+
 def test_score_jobs_run(spark, folder):
     assert score_jobs.kendall_tau(spark, folder).count() >= 1
     assert score_jobs.roc_auc(spark, folder).count() >= 1
