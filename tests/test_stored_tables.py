@@ -68,6 +68,16 @@ def test_arm_counts_move_restated_subjects_and_survive_a_stop(spark, tmp_path):
     assert "Python" not in plan._jdf.queryExecution().toString()  # subjects never pass through Python
 
 
+def test_design_vectors_are_made_after_all_joins(spark, folder):
+    matrix = model_jobs.design_matrix(spark, folder)
+    # vectors are as long as there are levels, so no join or shuffle may carry them
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    counts = model_jobs.category_index(spark, folder).groupBy("column_name").count().collect()
+    length = sum(r["count"] - 1 for r in counts) + 3
+    assert matrix.where(F.size("features") != length).isEmpty() and not matrix.isEmpty()
+
+
 def test_history_replaces_a_half_written_run(spark):
     name = source_jobs.new_score_history(spark)
     scores = spark.createDataFrame([(1, 0.5, None, 7), (1, 0.5, None, 7), (2, float("nan"), None, 7), (3, None, None, 8)],
