@@ -134,6 +134,17 @@ def test_repeated_strings(docs, texts):
         assert row["n_spans"] == sum(i - 1 not in gone for i in gone)
 
 
+def test_unique_suffixes_are_sorted_once(monkeypatch):
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, **how: sizes.append(len(x)) or argsort(x, **how))
+    one, shared, other = (np.random.default_rng(i).integers(1, 128, n, np.uint8).tobytes()
+                          for i, n in enumerate([9000, 250, 9000]))
+    texts = [one + shared, shared + other]
+    twice = repeats.repeated_starts(texts, np.zeros(2, bool), 200)
+    assert np.flatnonzero(twice).tolist() == [*range(9000, 9051), *range(9251, 9302)]
+    assert sum(sizes) < 2 * sum(map(len, texts))
+
+
 def test_quality_counts(docs, texts):
     for row in quality_rules.rate_documents(docs).collect():
         text = texts[row["doc_id"]] or ""
