@@ -221,6 +221,16 @@ def test_lines_with_a_changed_word_meet(spark):
     assert len(want) > 100 and got == want
 
 
+def test_lines_meet_in_any_range_of_keys(spark, monkeypatch):
+    words = [prose(i, 12).split() for i in range(40)]
+    docs = spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(words)]
+        + [(100 + i, " ".join([*w[:i % 12], "xyz", *w[i % 12 + 1:]])) for i, w in enumerate(words)], "doc_id long, text string")
+    whole = sorted(line_dedup.repeated_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "RANGE_KEYS", 50)
+    assert len(whole) > 20 and sorted(line_dedup.repeated_lines(docs).collect()) == whole
+
+
 def test_line_dedup_takes_any_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "One line\none line", 5, 6, 7)],
                                  "doc_id bigint, text string, _gone int, places int, lines_removed int")

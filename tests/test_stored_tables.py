@@ -1,12 +1,14 @@
 """Stored tables, restarts after a stop, and jobs with expected rows written out."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmatch.functions import columns as C
 from cohortmatch.plans import common, matching_jobs, model_jobs, score_jobs, source_jobs
+from cohortmatch.session import FREE_SHUFFLES, stored, stored_result
 from cohortmatch.sources import catalog, tables
 from cohortmatch.streaming import cohort_streams
 
@@ -20,6 +22,32 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in str(disk.getAllFiles().mkString(" ")).split() if "shuffle_" in name}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20  # they are deleted in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 7 and spark.conf.get(FREE_SHUFFLES, None) is None
+
+
+def test_stored_result_keeps_no_steps(spark):
+    steps = []
+
+    def make():
+        steps.append(stored(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert rows(stored_result(spark, make)) == [(3,), (4,)]
+    assert not catalog.path_exists(spark, steps[0].inputFiles()[0])
+
+
 def test_keyed_merge_keeps_latest_rows_and_survives_a_stop(spark, tmp_path):
     table = str(tmp_path / "subjects")
 
