@@ -190,19 +190,20 @@ def approx_kendall_tau(rows: DataFrame, group_cols: Sequence[str], x: str, y: st
     Pairs in different buckets of x and of y are counted exactly, and so are
     ties.  Untied pairs that share a bucket are taken as half concordant and
     half discordant; they are about ``2 / buckets`` of all pairs, which bounds
-    the error.  ``n`` is the exact row count.
+    the error.  ``n`` is the exact row count.  Rows and cells are stored, since
+    several counts read them.
     """
     group_cols = list(group_cols)
-    points = (rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-              .select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"),
-                      F.lit(1).cast("bigint").alias("w")))
+    points = stored(rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                    .select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"),
+                            F.lit(1).cast("bigint").alias("w")), "points")
     fr = [i / buckets for i in range(1, buckets)]
-    cuts = points.groupBy(*group_cols).agg(F.percentile_approx("x", fr, 10_000).alias("_cx"),
-                                           F.percentile_approx("y", fr, 10_000).alias("_cy"))
-    cells = (points.join(cuts, group_cols)
-             .select(*group_cols, count_below("_cx", F.col("x"), buckets).alias("bx"),
-                     count_below("_cy", F.col("y"), buckets).alias("by"))
-             .groupBy(*group_cols, "bx", "by").agg(F.count(F.lit(1)).alias("w")))
+    cuts = stored(points.groupBy(*group_cols).agg(F.percentile_approx("x", fr, 10_000).alias("_cx"),
+                                                  F.percentile_approx("y", fr, 10_000).alias("_cy")), "tau-cuts")
+    cells = stored(points.join(cuts, group_cols)
+                   .select(*group_cols, count_below("_cx", F.col("x"), buckets).alias("bx"),
+                           count_below("_cy", F.col("y"), buckets).alias("by"))
+                   .groupBy(*group_cols, "bx", "by").agg(F.count(F.lit(1)).alias("w")), "tau-cells")
     discordant = map_sorted_groups(
         cells, group_cols, _inversions_by_group(group_cols, "bx", "by"),
         T.StructType([*_group_schema(points, group_cols), T.StructField("d", T.LongType())]))

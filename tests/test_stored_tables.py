@@ -48,6 +48,12 @@ def test_stored_result_keeps_no_steps(spark):
     assert not catalog.path_exists(spark, steps[0].inputFiles()[0])
 
 
+def test_reports_read_only_stored_scores(spark, folder):
+    source = set(tables.score_runs(spark, folder).inputFiles())
+    for job in (score_jobs.approx_kendall_tau,):
+        assert not source & set(job(spark, folder).inputFiles())
+
+
 def test_keyed_merge_keeps_latest_rows_and_survives_a_stop(spark, tmp_path):
     table = str(tmp_path / "subjects")
 
