@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.operators import matching as M
+from cohortmatch.operators.scores import CLOGLOG
 from cohortmatch.plans import common
 from cohortmatch.session import new_work_dir, stored
 from cohortmatch.sources import catalog, tables
@@ -18,7 +19,7 @@ DAY = list(M.DAY)
 def matching_rows(spark: SparkSession, data_dir: str, spec: M.MatchSpec = M.MatchSpec()
                   ) -> DataFrame:
     """Current-cohort rows of either arm with their current cloglog score, stored once."""
-    scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
+    scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir, CLOGLOG))
     return stored(M.prepare_rows(common.current_cohort(spark, data_dir), scores, spec), "match-rows")
 
 
@@ -177,7 +178,7 @@ def export_plans(spark: SparkSession, data_dir: str, plans: DataFrame, out_dir:
     plans = stored(plans, "open-plans")
     if plans.isEmpty():
         return
-    scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir))
+    scores = M.cloglog_subject_scores(common.current_scores(spark, data_dir, CLOGLOG, plans))
     rows = stored(M.prepare_plan_rows(common.current_cohort(spark, data_dir), scores, plans), "match-rows")
     matched = M.matched_cohort(rows).select("plan_id", *M.MATCH_COLUMNS)
     matched = catalog.export_and_read(matched, new_work_dir(spark, "matched-plans"))

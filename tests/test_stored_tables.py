@@ -54,6 +54,13 @@ def test_reports_read_only_stored_scores(spark, folder):
         assert not source & set(job(spark, folder).inputFiles())
 
 
+def test_scores_of_one_model_and_some_years(spark, folder):
+    whole = common.current_scores(spark, folder).where("model = 'cloglog'")
+    first = whole.select("study", "yr").distinct().orderBy("study", "yr").limit(1)
+    some = common.current_scores(spark, folder, "cloglog", first)
+    assert rows(some) == rows(whole.join(first, ["study", "yr"], "left_semi").select(some.columns))
+
+
 def test_keyed_merge_keeps_latest_rows_and_survives_a_stop(spark, tmp_path):
     table = str(tmp_path / "subjects")
 
