@@ -4,6 +4,8 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import types as T
 
 from cohortmatch.functions import columns as C
 from cohortmatch.operators import models as MD
@@ -191,3 +193,13 @@ def test_only_one_trailing_carriage_return_goes(spark):
     lines = spark.createDataFrame([(1, line + "\r"), (2, line + "\r\r")], "line_no long, line string")
     last = {r.line_no: r._f[-1] for r in census.parse_lines(lines).select("line_no", "_f").collect()}
     assert last == {1: " <=50K", 2: " <=50K\r"}
+
+
+def test_rows_without_limits_are_correlated_once(spark, monkeypatch):
+    schema = T.StructType([T.StructField("y", T.DoubleType()), T.StructField("features", VectorUDT()),
+                           T.StructField("limit", T.DoubleType())])
+    data = [(float(i % 3 == 0), Vectors.dense(i % 2, i % 5), None) for i in range(60)]
+    sizes, correlations = [], MD.correlations
+    monkeypatch.setattr(MD, "correlations", lambda rows, n: sizes.append(n) or correlations(rows, n))
+    found = MD.fit_one(spark.createDataFrame(data, schema), MD.CLOGLOG, {"n": 60, "events": 20, "size": 2})
+    assert sizes == [60] and found.n_params == 3
