@@ -48,6 +48,14 @@ def test_encoder_equals_library(tokenizer, texts):
     assert list(TextEncoder(tokenizer, keep=1).encode(pa.array(odd))) == want
 
 
+def test_encoder_gives_the_library_many_words_at_once(tokenizer, monkeypatch):
+    encode, given = TextEncoder._ids, []
+    monkeypatch.setattr(TextEncoder, "_ids", lambda self, texts, *more: given.extend(texts) or encode(self, texts, *more))
+    text = prose(5, 3000)
+    list(TextEncoder(tokenizer).encode(pa.array([text])))
+    assert 0 < len(given) < len(set(text.split())) / 20
+
+
 @pytest.mark.parametrize("kinds", [1, 2, 300])
 def test_huffman_round_trip(kinds):
     ids = np.random.default_rng(kinds).zipf(1.3, 5000).clip(max=kinds).astype(np.uint32)
