@@ -85,15 +85,16 @@ def arm_count_deltas(spark: SparkSession, stream: DataFrame, delta_path: str,
                      checkpoint: str) -> DataFrame:
     """Write per-batch count deltas of the current cohort; returns all deltas written.
 
-    The subjects' current days and arms are a keyed table beside the deltas.
+    The subjects' current days and arms are a keyed table beside the deltas.  Arms are
+    numbers there, since Spark sorts all rows to find the latest text of each group.
     """
     arm = C.arm_value("vax")
     tagged = stream.select(
         "study", "yr", "enrolid", "extracted_at",
         C.index_day("index_dt").alias("index_day"),
-        F.when(F.coalesce(arm == C.TREATED, F.lit(False)), F.lit("treated"))
-        .when(F.coalesce(arm == C.CONTROL, F.lit(False)), F.lit("control"))
-        .otherwise(F.lit("other")).alias("arm"))
+        F.when(F.coalesce(arm == C.TREATED, F.lit(False)), 0)
+        .when(F.coalesce(arm == C.CONTROL, F.lit(False)), 1).otherwise(2).alias("arm"))
+    named = F.get(F.array(*map(F.lit, ("treated", "control", "other"))), "arm")
     subjects = f"{delta_path.rstrip('/')}-subjects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +102,7 @@ def arm_count_deltas(spark: SparkSession, stream: DataFrame, delta_path: str,
         if not catalog.path_exists(spark, f"{delta_path}/finished/batch={batch_id}"):
             before = (catalog.read_upserted(spark, subjects)
                       if catalog.path_exists(spark, f"{subjects}/versions") else None)
-            arm_deltas(batch, before).write.mode("overwrite").parquet(f"{delta_path}/rows/batch={batch_id}")
+            arm_deltas(batch, before).withColumn("arm", named).write.mode("overwrite").parquet(f"{delta_path}/rows/batch={batch_id}")
             spark.range(1).write.mode("overwrite").parquet(f"{delta_path}/finished/batch={batch_id}")
         catalog.upsert_latest(spark, batch, subjects, key=cohort_ops.SUBJECT_KEY, order_col="extracted_at")
 

@@ -107,6 +107,9 @@ def test_arm_counts_move_restated_subjects_and_survive_a_stop(spark, tmp_path):
     plan = cohort_streams.arm_deltas(*[spark.read.schema(kinds).parquet(str(source)).selectExpr(
         "study", "yr", "enrolid", "extracted_at", "date(index_dt) index_day", "vax arm")] * 2)
     assert "Python" not in plan._jdf.queryExecution().toString()  # subjects never pass through Python
+    subjects = catalog.read_upserted(spark, str(work / "deltas-subjects"))
+    plan = cohort_streams.arm_deltas(subjects, subjects)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan  # nor are they sorted to find the latest of each
 
 
 def test_design_vectors_are_made_after_all_joins(spark, folder):
