@@ -239,6 +239,19 @@ def test_lines_meet_in_any_range_of_keys(spark, monkeypatch):
     assert len(whole) > 20 and sorted(line_dedup.repeated_lines(docs).collect()) == whole
 
 
+def test_shared_keys_are_found_in_packed_parts(spark):
+    rng = random.Random(3)
+    told = [(i % 150, 40, rng.sample(range(-400, 400), 5), [0, 7, 9, 20, 31]) for i in range(150)]
+    told += told[:60] + [(999, 3, [], [])]  # copies of lines, and a line without keys
+    owners = {}
+    for line, size, keys, spots in told:
+        for key, spot in zip(keys, spots):
+            owners.setdefault(key, set()).add((key, line, size, spot))
+    frame = spark.createDataFrame(told, "id long, size int, keys array<long>, spots array<int>").repartition(3)
+    met = [tuple(r) for i in range(2) for r in line_dedup.lines_that_meet(frame, i, 2, 7).collect()]
+    assert sorted(met) == sorted(row for rows in owners.values() if len(rows) > 1 for row in rows)
+
+
 def test_line_dedup_takes_any_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "One line\none line", 5, 6, 7)],
                                  "doc_id bigint, text string, _gone int, places int, lines_removed int")
